@@ -109,3 +109,18 @@ def normalize_installs_table(listings: DataFrame) -> DataFrame:
 def current_titles(listings: DataFrame) -> DataFrame:
     """(appId, title) of the current catalog, one row per distinct current row."""
     return current_catalog(listings).select("appId", "title")
+
+
+# Reference SQL (DuckDB, over tables registered as views under their names)
+# stating what the catalog queries return; the tests compare against it.
+CURRENT_CATALOG_SQL = """
+select distinct * from (
+  select * from app_listings where appId is not null
+  qualify fetched_at = max(fetched_at) over (partition by appId))
+"""
+
+APPS_CATALOG_SQL = """
+select appId, title, developer, score, ratings, realInstalls as installs, genre,
+       case when free then 0.0 else price end as price, fetched_at
+from app_listings
+"""

@@ -204,3 +204,133 @@ CLEAN_COLUMNS = ["batch_id", "line_no"] + REVIEW_FIELDS
 
 def clean_batch_output(clean: DataFrame) -> DataFrame:
     return clean.select(*CLEAN_COLUMNS)
+
+
+# Reference SQL (DuckDB, over tables registered as views under their names).
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in
+                        ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
+                         "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
+                         "nan", "null"])
+_DEC_SQL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _nulled(c: str) -> str:
+    return f"case when {c} in ({_TOKENS_SQL}) then null else {c} end"
+
+
+def _trimmed(c: str) -> str:
+    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _number(c: str) -> str:
+    t = _trimmed(c)
+    return f"case when regexp_full_match({t}, '{_DEC_SQL}') then try_cast({t} as double) end"
+
+
+def _batch_time(c: str) -> str:
+    t = _trimmed(c)
+    return f"""coalesce(
+      case when regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
+           then try_strptime({t}, '%Y-%m-%d %H:%M:%S') end,
+      case when regexp_full_match({t}, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}')
+           then try_strptime({t}, '%Y/%m/%d %H:%M') end,
+      case when regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}T[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
+           then try_strptime({t}, '%Y-%m-%dT%H:%M:%S') end)"""
+
+
+def _tokens_nulled_sql(table: str, renames: dict | None = None) -> str:
+    renames = renames or {}
+    cols = ", ".join(f'{_nulled(chr(34) + src + chr(34))} as "{dst}"' for src, dst in
+                     [(renames.get(c, c), c) for c in REVIEW_FIELDS])
+    return f"select batch_id, line_no, {cols} from {table}"
+
+
+def _cleaned_sql(source: str) -> str:
+    return f"""
+select batch_id, line_no, app_id, app_name, reviewId, userName, score_num as score,
+       coalesce(content, '') as content,
+       coalesce(trunc({_number('thumbsUpCount')})::bigint, 0) as thumbsUpCount, at_ts as at
+from (select *, {_number('score')} as score_num, {_batch_time('"at"')} as at_ts from ({source}) s) x
+where score_num between 1 and 5 and at_ts is not null
+"""
+
+
+_DEDUP_SQL = f"""
+select * from ({_tokens_nulled_sql('review_batch_rows')}) t
+qualify row_number() over (partition by reviewId order by batch_id, line_no) = 1
+"""
+
+CLEAN_REVIEWS_SQL = _cleaned_sql(_tokens_nulled_sql("review_batch_rows"))
+NEW_BATCH_CLEANING_SQL = _cleaned_sql(_DEDUP_SQL)
+SCHEMA_DRIFT_CLEANING_SQL = _cleaned_sql(_tokens_nulled_sql(
+    "review_drift_rows", {v: k for k, v in DRIFT_MAPPING.items()}))
+
+FILTER_VALID_SCORE_SQL = f"""
+select batch_id, line_no, s as score from
+  (select batch_id, line_no, {_number(_nulled('score'))} as s from review_batch_rows) x
+where s between 1 and 5
+"""
+
+FILTER_VALID_TIMESTAMP_SQL = f"""
+select batch_id, line_no, t as "at" from
+  (select batch_id, line_no, {_batch_time('"at"')} as t from review_batch_rows) x
+where t is not null
+"""
+
+PARSE_REVIEW_TIMES_SQL = f"""
+select batch_id, line_no, "at", {_batch_time('"at"')} as at_parsed from review_batch_rows
+"""
+
+FILL_REVIEW_DEFAULTS_SQL = f"""
+select batch_id, line_no, coalesce({_nulled('content')}, '') as content,
+       coalesce(trunc({_number(_nulled('thumbsUpCount'))})::bigint, 0) as thumbsUpCount
+from review_batch_rows
+"""
+
+COERCE_NUMERIC_SQL = f"""
+select batch_id, line_no, {_number(_nulled('score'))} as score_num,
+       {_number(_nulled('thumbsUpCount'))} as thumbs_num
+from review_batch_rows
+"""
+
+REMAP_SCHEMA_DRIFT_SQL = """
+select batch_id, line_no, appId as app_id, appTitle as app_name, review_id as reviewId,
+       username as userName, rating as score, review_text as content, likes as thumbsUpCount,
+       review_time as "at"
+from review_drift_rows
+"""
+
+DEDUP_KEEP_FIRST_SQL = f"""
+select * from review_batch_rows
+qualify row_number() over (partition by {_nulled('reviewId')} order by batch_id, line_no) = 1
+"""
+
+ORPHAN_APP_IDS_SQL = f"""
+select distinct app_id from ({_DEDUP_SQL}) d
+where app_id is null or app_id not in (
+  select appId from app_listings where appId is not null
+  qualify fetched_at = max(fetched_at) over (partition by appId))
+"""
+
+ROW_ACCOUNTING_SQL = f"""
+with d as (select *, {_number('score')} as s, {_batch_time('"at"')} as t from ({_DEDUP_SQL}) x),
+counts as (
+  select 'loaded' as outcome, (select count(*) from review_batch_rows) as rows
+  union all select 'duplicate', (select count(*) from review_batch_rows) - (select count(*) from d)
+  union all select 'invalid_score', count(*) filter (where s is null or s < 1 or s > 5) from d
+  union all select 'invalid_time', count(*) filter (where s between 1 and 5 and t is null) from d
+  union all select 'kept', count(*) filter (where s between 1 and 5 and t is not null) from d)
+select outcome, rows::bigint as rows from counts
+"""
+
+APP_RATING_HEALTH_SQL = f"""
+select app_id, count(reviewId) as num_reviews, avg(score) as avg_rating,
+       round_even(count(*) filter (where score <= 2) / count(*) * 100 * 100, 0) / 100 as pct_low_rating,
+       min("at") as first_review, max("at") as last_review
+from ({NEW_BATCH_CLEANING_SQL}) c where app_id is not null group by app_id
+"""
+
+OVERALL_DAILY_METRICS_SQL = f"""
+select cast("at" as date) as date, count(reviewId) as daily_reviews, avg(score) as daily_avg_rating
+from ({NEW_BATCH_CLEANING_SQL}) c group by 1
+"""

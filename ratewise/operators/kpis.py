@@ -105,3 +105,73 @@ def rating_trend(daily: DataFrame, top_app: DataFrame, days: int = ROLLING_DAYS)
     return (series.select("app_id", "title", "date", "daily_reviews", "daily_avg_score",
                           F.avg("daily_avg_score").over(w).alias("rolling_score"))
             .orderBy("date"))
+
+
+# Reference SQL (DuckDB, over tables registered as views under their names).
+REVIEW_TIME_SQL = """
+select *, timezone('UTC', try_cast("at" as timestamptz)) as t from review_records
+"""
+
+APP_KPIS_SQL = f"""
+select app_id, count(reviewId) as total_reviews, avg(score) as avg_score,
+       min(score) as min_score, max(score) as max_score,
+       coalesce(sum(thumbsUpCount), 0)::bigint as total_thumbs_up,
+       min(t) as first_review_date, max(t) as last_review_date
+from ({REVIEW_TIME_SQL}) r where app_id is not null group by app_id
+"""
+
+APP_DAILY_METRICS_SQL = f"""
+select app_id, cast(t as date) as date, count(reviewId) as daily_reviews,
+       avg(score) as daily_avg_score
+from ({REVIEW_TIME_SQL}) r where app_id is not null and t is not null
+group by app_id, cast(t as date)
+"""
+
+CURRENT_CATALOG_SQL = """
+select distinct * from (
+  select * from app_listings where appId is not null
+  qualify fetched_at = max(fetched_at) over (partition by appId))
+"""
+
+ATTACH_APP_TITLE_SQL = f"""
+select d.*, c.title from ({APP_DAILY_METRICS_SQL}) d
+left join ({CURRENT_CATALOG_SQL}) c on d.app_id = c.appId
+"""
+
+KPIS_WITH_TITLES_SQL = f"""
+select k.*, c.title from ({APP_KPIS_SQL}) k
+left join ({CURRENT_CATALOG_SQL}) c on k.app_id = c.appId
+"""
+
+ROLLING_SCORE_SQL = f"""
+select app_id, date, daily_avg_score,
+       avg(daily_avg_score) over (partition by app_id order by date
+                                  rows between 13 preceding and current row) as rolling_score
+from ({APP_DAILY_METRICS_SQL}) d
+"""
+
+APP_LEADERBOARD_SQL = f"""
+select cast(row_number() over (order by avg_score desc nulls last, app_id asc nulls last,
+                                  title asc nulls last) as int) as position,
+       app_id, title, avg_score, total_reviews
+from ({KPIS_WITH_TITLES_SQL}) k
+"""
+
+TOP_APP_BY_VOLUME_SQL = f"""
+select app_id, title, total_reviews, avg_score from ({KPIS_WITH_TITLES_SQL}) k
+order by total_reviews desc, app_id asc nulls last, title asc nulls last limit 1
+"""
+
+TOP_APP_SERIES_SQL = f"""
+select d.* from ({APP_DAILY_METRICS_SQL}) d
+where d.app_id in (select app_id from ({TOP_APP_BY_VOLUME_SQL}) t)
+order by date
+"""
+
+RATING_TREND_TOP_APP_SQL = f"""
+select d.app_id, t.title, d.date, d.daily_reviews, d.daily_avg_score,
+       avg(d.daily_avg_score) over (order by d.date rows between 13 preceding and current row)
+         as rolling_score
+from ({APP_DAILY_METRICS_SQL}) d join ({TOP_APP_BY_VOLUME_SQL}) t on d.app_id = t.app_id
+order by d.date
+"""
