@@ -18,10 +18,14 @@ NEGATIVE_KEYWORDS = [
 
 
 def _count_present(text: Column, keywords: list[str]) -> Column:
-    total = F.lit(0)
-    for kw in keywords:
-        total = total + F.when(F.contains(text, F.lit(kw)), 1).otherwise(0)
-    return total
+    """How many of ``keywords`` occur in ``text`` (each counted once).
+
+    One array filter keeps the generated code small however many keywords
+    there are, so the expression stays inside whole-stage code generation
+    even when a plan repeats it.
+    """
+    return F.size(F.filter(F.array(*[F.lit(k) for k in keywords]),
+                           lambda k: F.contains(text, k)))
 
 
 def sentiment(col, positive=None, negative=None) -> Column:

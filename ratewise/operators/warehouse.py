@@ -140,3 +140,66 @@ def warehouse_tables(listings: DataFrame, records: DataFrame) -> dict[str, DataF
         "dim_developers": devs, "dim_date": dates, "dim_apps": apps,
         "fact_reviews": fact_rows(sr, apps),
     }
+
+
+# Reference SQL (DuckDB, over tables registered as views under their names).
+_CURRENT_SQL = """
+select distinct * from (
+  select * from app_listings where appId is not null
+  qualify fetched_at = max(fetched_at) over (partition by appId))
+"""
+
+STAGE_APPS_SQL = f"""
+select md5(appId) as app_key, appId as app_id, title as app_name, developer as developer_name,
+       developerId as developer_id, developerEmail as developer_email,
+       developerWebsite as developer_website, genre as category_name, genreId as category_id,
+       cast(cast(price as varchar) as decimal(18,3)) as price, not free as is_paid, installs,
+       cast(cast(score as varchar) as decimal(18,3)) as catalog_rating,
+       cast(ratings as integer) as ratings_count
+from ({_CURRENT_SQL}) c
+"""
+
+STAGE_REVIEWS_SQL = """
+select md5(reviewId) as review_key, reviewId as review_id, app_id, app_name,
+       cast(score as integer) as rating, cast(thumbsUpCount as integer) as thumbs_up_count,
+       content as review_text, reviewCreatedVersion as review_version,
+       timezone('UTC', cast("at" as timestamptz)) as review_at, seq, landed_at
+from review_records where reviewId is not null
+"""
+
+DIM_CATEGORIES_SQL = f"""
+select distinct md5(category_id) as category_key, category_id, category_name
+from ({STAGE_APPS_SQL}) s where category_id is not null
+"""
+
+DIM_DEVELOPERS_SQL = f"""
+select md5(developer_name) as developer_key, developer_name, developer_website, developer_email
+from ({STAGE_APPS_SQL}) s where developer_name is not null
+qualify row_number() over (partition by developer_name
+                           order by app_id, developer_website nulls first,
+                                    developer_email nulls first) = 1
+"""
+
+DIM_DATE_SQL = f"""
+select cast(strftime(d, '%Y%m%d') as integer) as date_key, d as date,
+       cast(year(d) as integer) as year, cast(month(d) as integer) as month,
+       cast(quarter(d) as integer) as quarter, cast(dayofweek(d) as integer) as day_of_week,
+       dayofweek(d) in (0, 6) as is_weekend
+from (select distinct cast(review_at as date) as d from ({STAGE_REVIEWS_SQL}) s
+      where review_at is not null) x
+"""
+
+DIM_APPS_SQL = f"""
+select a.app_key, a.app_id, a.app_name, d.developer_key, c.category_key, a.price, a.is_paid,
+       a.installs, a.catalog_rating, a.ratings_count
+from ({STAGE_APPS_SQL}) a
+left join ({DIM_DEVELOPERS_SQL}) d on a.developer_name = d.developer_name
+left join ({DIM_CATEGORIES_SQL}) c on a.category_id = c.category_id
+"""
+
+FACT_REVIEWS_SQL = f"""
+select r.review_key as review_id, a.app_key, a.developer_key,
+       cast(strftime(cast(r.review_at as date), '%Y%m%d') as integer) as date_key,
+       r.rating, r.thumbs_up_count, r.review_text, r.review_version
+from ({STAGE_REVIEWS_SQL}) r join ({DIM_APPS_SQL}) a on r.app_id = a.app_id
+"""

@@ -5,7 +5,7 @@ their own names; it lives beside the code of its query and is collected here
 for tests.
 """
 
-from ratewise.operators import catalog, cleaning, kpis
+from ratewise.operators import catalog, cleaning, contradictions, kpis, warehouse
 
 ORACLE_SQL = {
     "apps_catalog": catalog.APPS_CATALOG_SQL,
@@ -33,4 +33,18 @@ ORACLE_SQL = {
     "row_accounting": cleaning.ROW_ACCOUNTING_SQL,
     "app_rating_health": cleaning.APP_RATING_HEALTH_SQL,
     "overall_daily_metrics": cleaning.OVERALL_DAILY_METRICS_SQL,
+    "review_sentiment": contradictions.REVIEW_SENTIMENT_SQL,
+    "flag_contradictions": contradictions.FLAG_CONTRADICTIONS_SQL,
+    "monthly_contradiction_rate": contradictions.MONTHLY_CONTRADICTION_RATE_SQL,
+    "keyword_mentions": contradictions.KEYWORD_MENTIONS_SQL,
+    "contradiction_job": contradictions.CONTRADICTION_JOB_SQL,
+    "contradiction_kpis": contradictions.CONTRADICTION_KPIS_SQL,
+    "contradictory_reviews": contradictions.CONTRADICTORY_REVIEWS_SQL,
+    "stage_apps": warehouse.STAGE_APPS_SQL,
+    "stage_reviews": warehouse.STAGE_REVIEWS_SQL,
+    "dim_categories": warehouse.DIM_CATEGORIES_SQL,
+    "dim_developers": warehouse.DIM_DEVELOPERS_SQL,
+    "dim_date": warehouse.DIM_DATE_SQL,
+    "dim_apps": warehouse.DIM_APPS_SQL,
+    "fact_reviews": warehouse.FACT_REVIEWS_SQL,
 }
