@@ -66,3 +66,21 @@ def listing_change_log(listings: DataFrame, fields: list[str] | None = None) ->
             .where(F.col("c.changed"))
             .select("appId", "prev_fetched_at", "fetched_at", F.col("c.field").alias("field"),
                     F.col("c.old_value").alias("old_value"), F.col("c.new_value").alias("new_value")))
+
+
+# Reference SQL (DuckDB, over tables registered as views under their names).
+LATEST_REVIEW_VERSIONS_SQL = """
+select reviewId, app_id, app_name, userName, content, score, thumbsUpCount, reviewCreatedVersion,
+       "at", landed_at, seq
+from review_records where reviewId is not null
+qualify row_number() over (partition by reviewId order by landed_at desc, seq desc) = 1
+"""
+
+REVIEW_EDIT_HISTORY_SQL = """
+select reviewId, seq,
+       cast(row_number() over w as integer) as version_no, score, content, "at",
+       landed_at as valid_from, lead(landed_at) over w as valid_to,
+       lead(seq) over w is null as is_current
+from (select distinct on (reviewId, seq) * from review_records where reviewId is not null) r
+window w as (partition by reviewId order by landed_at, seq)
+"""

@@ -5,7 +5,7 @@ their own names; it lives beside the code of its query and is collected here
 for tests.
 """
 
-from ratewise.operators import catalog, cleaning, contradictions, kpis, warehouse
+from ratewise.operators import analytics, catalog, cleaning, contradictions, kpis, versions, warehouse
 
 ORACLE_SQL = {
     "apps_catalog": catalog.APPS_CATALOG_SQL,
@@ -47,4 +47,11 @@ ORACLE_SQL = {
     "dim_date": warehouse.DIM_DATE_SQL,
     "dim_apps": warehouse.DIM_APPS_SQL,
     "fact_reviews": warehouse.FACT_REVIEWS_SQL,
+    "developer_portfolio_kpis": analytics.DEVELOPER_PORTFOLIO_KPIS_SQL,
+    "genre_rating_summary": analytics.GENRE_RATING_SUMMARY_SQL,
+    "catalog_rating_gap": analytics.CATALOG_RATING_GAP_SQL,
+    "app_version_ratings": analytics.APP_VERSION_RATINGS_SQL,
+    "app_monthly_trend": analytics.APP_MONTHLY_TREND_SQL,
+    "latest_review_versions": versions.LATEST_REVIEW_VERSIONS_SQL,
+    "review_edit_history": versions.REVIEW_EDIT_HISTORY_SQL,
 }
