@@ -86,9 +86,16 @@ class TableStore:
     def has_delta(self, table: str, run: str) -> bool:
         return any(e["kind"] == "delta" and e["version"] == run for e in self._entries(table))
 
-    def put_delta(self, table: str, run: str, df: DataFrame) -> None:
-        """Write the rows of one run and publish them (idempotent per run)."""
+    def put_delta(self, table: str, run: str, df: DataFrame) -> bool:
+        """Write the rows of one run and publish them.
+
+        A run that is already published is final and is not written again,
+        so rerunning it changes nothing; an unpublished earlier attempt (a
+        crash before publishing) is overwritten.  Returns whether it wrote.
+        """
+        if self.has_delta(table, run):
+            return False
         path = f"{self.root}/{table}/run-{run}"
         df.write.mode("overwrite").parquet(path)
-        if not self.has_delta(table, run):
-            self._record(table, "delta", run, path)
+        self._record(table, "delta", run, path)
+        return True

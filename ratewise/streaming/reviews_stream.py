@@ -42,8 +42,8 @@ def first_reviews_batch(store: TableStore, table: str, batch: DataFrame, batch_i
 
     Inside the batch the row with the smallest seq wins; ids emitted by
     earlier batches are removed with an anti-join against the published
-    output.  The batch's own delta is excluded from that check and
-    overwritten, so a replayed batch emits the same rows once.
+    output.  A replayed batch that already published its delta writes
+    nothing again, so every review id is emitted once.
     """
     run = f"{batch_id:012d}"
     first = (batch.where(F.col("reviewId").isNotNull()).groupBy("reviewId")
