@@ -37,22 +37,35 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/_manifest"
+        self._known: list | None = None
 
     def _entries(self, table: str):
+        """Published entries of ``table``, oldest first.
+
+        The manifest is read once per store object; later publishes through
+        this object are mirrored in memory, so runs of one job do not re-read
+        it.
+        """
+        if self._known is None:
+            self._known = self._load()
+        return [e for e in self._known if e["table"] == table]
+
+    def _load(self) -> list:
         try:
             m = self.spark.read.schema(_MANIFEST_SCHEMA).json(self.manifest_path)
         except Exception as exc:  # the manifest does not exist before the first publish
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return []
             raise
-        rows = (m.where(F.col("table") == table).select("kind", "version", "path", "published_at")
-                .orderBy("published_at").collect())  # one row per publish, not per data row
-        return rows
+        # One row per publish, not per data row.
+        return [r.asDict() for r in m.orderBy("published_at").collect()]
 
     def _record(self, table: str, kind: str, version: str, path: str) -> None:
-        entry = self.spark.createDataFrame(
-            [(table, kind, version, path, time.time())], _MANIFEST_SCHEMA)
+        row = (table, kind, version, path, time.time())
+        entry = self.spark.createDataFrame([row], _MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self.manifest_path)
+        if self._known is not None:
+            self._known.append(dict(zip(_MANIFEST_SCHEMA.names, row)))
 
     def exists(self, table: str) -> bool:
         return bool(self._entries(table))
