@@ -17,42 +17,44 @@ NEGATIVE_KEYWORDS = [
 ]
 
 
-def _count_present(text: Column, keywords: list[str]) -> Column:
-    """How many of ``keywords`` occur in ``text`` (each counted once).
+def _polarity_balance(text: Column, positive: list[str], negative: list[str]) -> Column:
+    """Positive minus negative keywords present in ``text`` (each once).
 
-    One array filter keeps the generated code small however many keywords
-    there are, so the expression stays inside whole-stage code generation
-    even when a plan repeats it.
+    A flat sum of substring tests stays inside whole-stage code generation;
+    callers reference the balance once so it is evaluated once per row.
     """
-    return F.size(F.filter(F.array(*[F.lit(k) for k in keywords]),
-                           lambda k: F.contains(text, k)))
+    total = F.lit(0)
+    for k in positive:
+        total = total + F.contains(text, F.lit(k)).cast("int")
+    for k in negative:
+        total = total - F.contains(text, F.lit(k)).cast("int")
+    return total
+
+
+_LABELS = F.array(F.lit("negative"), F.lit("neutral"), F.lit("positive"))
 
 
 def sentiment(col, positive=None, negative=None) -> Column:
     """'positive', 'negative' or 'neutral' from keyword counts.
 
-    Null, empty and white-space-only text is neutral.
+    Null, empty and white-space-only text is neutral.  The keyword balance
+    is referenced once, so a plan never evaluates it twice per row.
     """
     c = F.col(col) if isinstance(col, str) else col
-    text = F.lower(c)
-    pos = _count_present(text, positive or POSITIVE_KEYWORDS)
-    neg = _count_present(text, negative or NEGATIVE_KEYWORDS)
-    blank = c.isNull() | (F.regexp_replace(c, r"(?U)\s", "") == "")
-    return (
-        F.when(blank, "neutral")
-        .when(pos > neg, "positive")
-        .when(neg > pos, "negative")
-        .otherwise("neutral")
-    )
+    balance = _polarity_balance(F.lower(c), positive or POSITIVE_KEYWORDS,
+                                negative or NEGATIVE_KEYWORDS)
+    blank = c.isNull() | c.rlike(r"(?U)^\s*$")
+    return F.when(blank, F.lit("neutral")).otherwise(
+        F.element_at(_LABELS, (F.signum(balance) + 2).cast("int")))
 
 
 def contradiction(sentiment_col, score_col, low: float = 2, high: float = 4) -> Column:
     """True for positive text with score <= low or negative text with
-    score >= high; never null."""
+    score >= high; never null.  The sentiment is referenced once."""
     s = F.col(sentiment_col) if isinstance(sentiment_col, str) else sentiment_col
     r = F.col(score_col) if isinstance(score_col, str) else score_col
-    flag = ((s == "positive") & (r <= low)) | ((s == "negative") & (r >= high))
-    return F.coalesce(flag, F.lit(False))
+    rule = F.create_map(F.lit("positive"), r <= low, F.lit("negative"), r >= high)
+    return F.coalesce(F.element_at(rule, s), F.lit(False))
 
 
 def keyword_table(positive=None, negative=None) -> list[tuple[str, str]]:

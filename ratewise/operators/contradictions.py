@@ -36,9 +36,10 @@ def contradictory_reviews(scored: DataFrame) -> DataFrame:
 def monthly_contradiction_rate(records: DataFrame) -> DataFrame:
     """Per app and UTC month: rows, flagged rows and their (unrounded) rate."""
     t = parse_iso_utc("at")
-    flag = contradiction(sentiment("content"), F.col("score"))
-    return (records.select("app_id", F.trunc(F.to_date(t), "month").alias("month"), flag.alias("_f"))
+    return (records.select("app_id", F.trunc(F.to_date(t), "month").alias("month"), "score",
+                           sentiment("content").alias("_s"))
             .where(F.col("app_id").isNotNull() & F.col("month").isNotNull())
+            .withColumn("_f", contradiction(F.col("_s"), F.col("score")))
             .groupBy("app_id", "month")
             .agg(F.count(F.lit(1)).alias("reviews"), F.count_if("_f").alias("contradictions"))
             .withColumn("contradictions", F.col("contradictions").cast("long"))
@@ -49,9 +50,10 @@ def keyword_mentions(records: DataFrame, keywords: list[tuple[str, str]] | None
     """Per app and keyword: rows whose lower-cased content contains it."""
     keywords = keywords or keyword_table()
     text = F.lower(F.col("content"))
-    table = F.array(*[F.struct(F.lit(k).alias("keyword"), F.lit(p).alias("polarity"))
-                      for k, p in keywords])
-    hits = F.filter(table, lambda kw: F.contains(text, kw.getField("keyword")))
+    hits = F.array_compact(F.array(*[
+        F.when(F.contains(text, F.lit(k)),
+               F.struct(F.lit(k).alias("keyword"), F.lit(p).alias("polarity")))
+        for k, p in keywords]))
     return (records.where(F.col("app_id").isNotNull() & F.col("content").isNotNull())
             .select("app_id", F.explode(hits).alias("kw"))
             .groupBy("app_id", F.col("kw.keyword").alias("keyword"), F.col("kw.polarity").alias("polarity"))

@@ -55,6 +55,5 @@ def review_sentiment(records: DataFrame) -> DataFrame:
 
 
 def flag_contradictions(records: DataFrame) -> DataFrame:
-    s = sentiment("content")
-    return records.select("seq", "score", s.alias("sentiment"),
-                          contradiction(s, F.col("score")).alias("contradiction"))
+    return (records.select("seq", "score", sentiment("content").alias("sentiment"))
+            .withColumn("contradiction", contradiction("sentiment", "score")))

@@ -139,9 +139,8 @@ def stream_contradiction_alerts(spark: SparkSession, source: str, schema: T.Stru
 
     Stateless; the parquet file sink commits each micro-batch once.
     """
-    s = sentiment("content")
     alerts = (_source(spark, source, schema, max_files_per_trigger)
-              .withColumn("sentiment", s)
+              .withColumn("sentiment", sentiment("content"))
               .where(contradiction(F.col("sentiment"), F.col("score")))
               .select(*ALERT_COLUMNS))
     _run(alerts.writeStream.format("parquet").option("path", out_path).outputMode("append"),
