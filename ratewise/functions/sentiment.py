@@ -31,7 +31,7 @@ def _polarity_balance(text: Column, positive: list[str], negative: list[str]) ->
     return total
 
 
-_LABELS = F.array(F.lit("negative"), F.lit("neutral"), F.lit("positive"))
+_LABELS = ["negative", "neutral", "positive"]
 
 
 def sentiment(col, positive=None, negative=None) -> Column:
@@ -45,7 +45,7 @@ def sentiment(col, positive=None, negative=None) -> Column:
                                 negative or NEGATIVE_KEYWORDS)
     blank = c.isNull() | c.rlike(r"(?U)^\s*$")
     return F.when(blank, F.lit("neutral")).otherwise(
-        F.element_at(_LABELS, (F.signum(balance) + 2).cast("int")))
+        F.element_at(F.array(*[F.lit(x) for x in _LABELS]), (F.signum(balance) + 2).cast("int")))
 
 
 def contradiction(sentiment_col, score_col, low: float = 2, high: float = 4) -> Column:
