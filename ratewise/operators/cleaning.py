@@ -158,7 +158,12 @@ def row_accounting(batch: DataFrame, deduplicate: bool = True) -> DataFrame:
     sum over the union gives all five counts without joining the two sides.
     """
     tokens = nullify_tokens(batch)
-    deduped = dedup_keep_first(tokens) if deduplicate else tokens
+    return row_accounting_from(batch, dedup_keep_first(tokens) if deduplicate else tokens)
+
+
+def row_accounting_from(batch: DataFrame, deduped: DataFrame) -> DataFrame:
+    """Row accounting given the loaded batch and its deduplicated rows
+    (null tokens already null)."""
 
     def weights(*pairs):
         return F.explode(F.array(*[

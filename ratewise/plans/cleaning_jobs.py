@@ -48,10 +48,12 @@ def new_batch_cleaning(spark: SparkSession, folder: str, out: str | None = None)
     rating KPIs and row accounting, all written under ``out``."""
     out = out or new_run_dir(spark, "new_batch_cleaning")
     batch = _batch(spark, folder)
-    deduped = cl.dedup_keep_first(cl.nullify_tokens(batch))
+    # The deduplicated batch feeds three outputs; write it once and read it back.
+    cl.dedup_keep_first(cl.nullify_tokens(batch)).write.mode("overwrite").parquet(f"{out}/deduped")
+    deduped = spark.read.parquet(f"{out}/deduped")
     cl.orphan_app_ids(deduped, _current(spark, folder)).write.mode("overwrite").parquet(
         f"{out}/orphan_app_ids")
-    cl.row_accounting(batch).write.mode("overwrite").parquet(f"{out}/row_accounting")
+    cl.row_accounting_from(batch, deduped).write.mode("overwrite").parquet(f"{out}/row_accounting")
     return _write_cleaning_outputs(cl.clean_batch_output(cl.clean_reviews(deduped)), out)
 
 
