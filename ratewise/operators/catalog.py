@@ -111,7 +111,7 @@ def current_titles(listings: DataFrame) -> DataFrame:
     return current_catalog(listings).select("appId", "title")
 
 
-# Reference SQL (DuckDB, over tables registered as views under their names)
+# Expected-result SQL (DuckDB, over tables registered as views under their names)
 # stating what the catalog queries return; the tests compare against it.
 CURRENT_CATALOG_SQL = """
 select distinct * from (

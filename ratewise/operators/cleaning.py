@@ -211,7 +211,7 @@ def clean_batch_output(clean: DataFrame) -> DataFrame:
     return clean.select(*CLEAN_COLUMNS)
 
 
-# Reference SQL (DuckDB, over tables registered as views under their names).
+# Expected-result SQL (DuckDB, over tables registered as views under their names).
 _TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in
                         ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
                          "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",

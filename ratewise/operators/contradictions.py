@@ -60,7 +60,7 @@ def keyword_mentions(records: DataFrame, keywords: list[tuple[str, str]] | None
             .agg(F.count(F.lit(1)).alias("reviews")))
 
 
-# Reference SQL (DuckDB, over tables registered as views under their names).
+# Expected-result SQL (DuckDB, over tables registered as views under their names).
 _POSITIVE = ["great", "love", "excellent", "amazing", "fantastic", "good", "best", "perfect",
              "awesome", "nice", "clean"]
 _NEGATIVE = ["bad", "worst", "terrible", "horrible", "crash", "broken", "useless", "bug", "slow",

@@ -107,7 +107,7 @@ def rating_trend(daily: DataFrame, top_app: DataFrame, days: int = ROLLING_DAYS)
             .orderBy("date"))
 
 
-# Reference SQL (DuckDB, over tables registered as views under their names).
+# Expected-result SQL (DuckDB, over tables registered as views under their names).
 REVIEW_TIME_SQL = """
 select *, timezone('UTC', try_cast("at" as timestamptz)) as t from review_records
 """

@@ -38,10 +38,6 @@ def review_edit_history(records: DataFrame) -> DataFrame:
         F.lead("seq").over(w).isNull().alias("is_current"))
 
 
-def _as_text(col_name: str, data_type) -> F.Column:
-    return F.col(col_name).cast("string")
-
-
 def listing_change_log(listings: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Field-level changes between consecutive fetches of each app.
 
@@ -68,7 +64,7 @@ def listing_change_log(listings: DataFrame, fields: list[str] | None = None) ->
                     F.col("c.old_value").alias("old_value"), F.col("c.new_value").alias("new_value")))
 
 
-# Reference SQL (DuckDB, over tables registered as views under their names).
+# Expected-result SQL (DuckDB, over tables registered as views under their names).
 LATEST_REVIEW_VERSIONS_SQL = """
 select reviewId, app_id, app_name, userName, content, score, thumbsUpCount, reviewCreatedVersion,
        "at", landed_at, seq

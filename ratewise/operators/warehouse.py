@@ -142,7 +142,7 @@ def warehouse_tables(listings: DataFrame, records: DataFrame) -> dict[str, DataF
     }
 
 
-# Reference SQL (DuckDB, over tables registered as views under their names).
+# Expected-result SQL (DuckDB, over tables registered as views under their names).
 _CURRENT_SQL = """
 select distinct * from (
   select * from app_listings where appId is not null

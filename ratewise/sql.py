@@ -1,4 +1,4 @@
-"""Reference SQL of the queries, gathered by query name.
+"""Expected-result SQL of the queries, gathered by query name.
 
 Each statement is DuckDB SQL over the input tables registered as views under
 their own names; it lives beside the code of its query and is collected here
@@ -7,7 +7,7 @@ for tests.
 
 from ratewise.operators import analytics, catalog, cleaning, contradictions, kpis, versions, warehouse
 
-ORACLE_SQL = {
+RESULT_SQL = {
     "apps_catalog": catalog.APPS_CATALOG_SQL,
     "app_kpis": kpis.APP_KPIS_SQL,
     "app_daily_metrics": kpis.APP_DAILY_METRICS_SQL,

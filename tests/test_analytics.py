@@ -1,4 +1,4 @@
-"""Analytics without reference SQL, checked against brute force in Python."""
+"""Analytics without expected-result SQL, checked against brute force in Python."""
 
 import math
 from collections import defaultdict

@@ -1,9 +1,9 @@
-"""Each query with reference SQL returns exactly what DuckDB returns for it."""
+"""Each query with expected-result SQL returns exactly what DuckDB returns for it."""
 
 import pytest
 
 from ratewise.plans import analytics, batch, cleaning_jobs, warehouse_jobs
-from ratewise.sql import ORACLE_SQL
+from ratewise.sql import RESULT_SQL
 
 from helpers import assert_same_rows, duck
 
@@ -57,15 +57,15 @@ QUERIES = {
 }
 
 
-def test_every_reference_sql_has_a_query():
-    assert set(ORACLE_SQL) <= set(QUERIES)
+def test_every_result_sql_has_a_query():
+    assert set(RESULT_SQL) <= set(QUERIES)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_reference_sql(spark, data_dir, scale, name):
+@pytest.mark.parametrize("name", sorted(RESULT_SQL))
+def test_query_matches_result_sql(spark, data_dir, scale, name):
     folder = f"{data_dir}/{scale}"
     con = duck(folder)
-    expected = con.execute(ORACLE_SQL[name]).fetchall()
+    expected = con.execute(RESULT_SQL[name]).fetchall()
     columns = [d[0] for d in con.description]
     assert_same_rows(QUERIES[name](spark, folder), expected, columns)
