@@ -28,8 +28,8 @@ _SPACE = r"\p{White_Space}"
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  rf"|{_SPACE}+(?!\P{{White_Space}})|{_SPACE}+")
 
-#: A task forgets its encoded words once there are so many, and merges so many at once.
-WORDS_KEPT, WORDS_AT_ONCE = 200_000, 50_000
+#: Texts whose new words are merged together, and encoded words after which a task forgets them.
+TEXTS_AT_ONCE, WORDS_KEPT = 1000, 150_000
 
 
 class MergeTable:
@@ -132,16 +132,16 @@ def encoder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
         number: dict[str, int] = {}
         packed: list[bytes] = []
         for texts in batches:
-            if len(packed) > WORDS_KEPT:
-                number, packed = {}, []
-            numbered = [array("I", [number.setdefault(w, len(number)) for w in split(t or "")])
-                        for t in texts]
-            new = [w.encode() for w in islice(number, len(packed), None)]
-            for i in range(0, len(new), WORDS_AT_ONCE):
-                packed += [ids.astype("<u4").tobytes()
-                           for ids in replay_merges(new[i:i + WORDS_AT_ONCE], table)]
-            yield pd.Series([b"".join(map(packed.__getitem__, words)) for words in numbered],
-                            dtype=object)
+            out: list[bytes] = []
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                if len(packed) > WORDS_KEPT:
+                    number, packed = {}, []
+                numbered = [array("I", [number.setdefault(w, len(number)) for w in split(t or "")])
+                            for t in texts.iloc[start:start + TEXTS_AT_ONCE]]
+                if new := [w.encode() for w in islice(number, len(packed), None)]:
+                    packed += [ids.astype("<u4").tobytes() for ids in replay_merges(new, table)]
+                out += [b"".join(map(packed.__getitem__, words)) for words in numbered]
+            yield pd.Series(out, dtype=object)
 
     return encode
 
