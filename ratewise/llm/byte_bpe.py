@@ -29,7 +29,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
                  rf"|{_SPACE}+(?!\P{{White_Space}})|{_SPACE}+")
 
 #: Texts whose new words are merged together, and encoded words after which a task forgets them.
-TEXTS_AT_ONCE, WORDS_KEPT = 1000, 150_000
+TEXTS_AT_ONCE, WORDS_KEPT = 500, 100_000
 
 
 class MergeTable:
