@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from ratewise.llm.bit_filter import BitFilter
 from ratewise.llm.components import connected_components
 from ratewise.llm.frames import read_documents, stored
 from ratewise.llm.shingles import shingle_set
@@ -101,18 +102,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def _families(sets: DataFrame, id_type: str) -> DataFrame:
     """``doc``, its ``family`` and the family's most ``central`` member, for documents that
     share index entries."""
-    def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for i in range(0, len(rows), 1000):
-                part = rows.iloc[i:i + 1000]
-                yield pd.DataFrame({"doc": part["first"].repeat(PLACES),
-                                    "entry": index_entries(list(part["signature"])).ravel()})
-
-    entries = (sets.select("first", "signature")
-               .mapInPandas(enter, f"doc {id_type}, entry long"))
-    shared = (entries.groupBy("entry").agg(F.count("*").alias("size"), F.min("doc").alias("hub"))
-              .where("size > 1"))
-    meetings = stored(entries.join(shared, "entry").groupBy("doc", "hub")
+    def entries(known: BitFilter | None = None) -> DataFrame:
+        def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for rows in batches:
+                for i in range(0, len(rows), 1000):
+                    part = rows.iloc[i:i + 1000]
+                    out = pd.DataFrame({"doc": part["first"].repeat(PLACES),
+                                        "entry": index_entries(list(part["signature"])).ravel()})
+                    yield out[known.may_hold(out["entry"].to_numpy())] if known else out
+
+        return sets.select("first", "signature").mapInPandas(enter, f"doc {id_type}, entry long")
+
+    shared = stored(entries().groupBy("entry")
+                    .agg(F.count("*").alias("size"), F.min("doc").alias("hub"))
+                    .where("size > 1"), "shared-entries")
+    meetings = stored(entries(BitFilter(shared, "entry")).join(shared, "entry").groupBy("doc", "hub")
                       .agg(F.sum("size").alias("weight")), "meetings")
     members = (connected_components(meetings.select("doc", "hub"))
                .join(meetings.groupBy(F.col("doc").alias("node")).agg(F.sum("weight").alias("weight")),
@@ -137,8 +141,10 @@ def _confirmed_links(docs: DataFrame, families: DataFrame, id_type: str, shingle
             sets = [shingle_set(t, shingle_words) for t in rows.pop("text")]
             yield rows.assign(size=[len(s) for s in sets], shingles=[s.tobytes() for s in sets])
 
+    families = stored(families.withColumn("hash", F.xxhash64("doc")), "family-members")
+    chosen = BitFilter(families, "hash").column(F.xxhash64("doc"))
     members = stored(
-        docs.join(families, "doc").select("doc", "family", "central", "text").mapInPandas(
+        docs.where(chosen).join(families, "doc").select("doc", "family", "central", "text").mapInPandas(
             read_sets, f"doc {id_type}, family {id_type}, central {id_type}, size long, "
                        "shingles binary"), "families")
 

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
+_PUNCTUATION = string.punctuation.encode()
 _ORDER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A hash per word; words end at ASCII white space, and A-Z count as a-z."""
-    words = text.encode().lower().split() if text else []
+def word_hashes(text: str | None, punctuation: bool = True) -> np.ndarray:
+    """A hash per word; words end at ASCII white space, and A-Z count as a-z.
+
+    Without ``punctuation``, ASCII punctuation is taken out first.
+    """
+    raw = text.encode().lower() if text else b""
+    words = (raw if punctuation else raw.translate(None, _PUNCTUATION)).split()
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
