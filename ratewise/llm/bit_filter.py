@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BITS = 26
+BITS = 24
 
 
 class BitFilter:
-    """The set of the longs in ``column``; at most 2**20 words of it reach the driver."""
+    """The set of the longs in ``column``; at most 2**18 words of it reach the driver."""
 
     def __init__(self, df: DataFrame, column: str):
         value = F.col(column)

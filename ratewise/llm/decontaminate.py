@@ -61,14 +61,32 @@ class ItemIndex:
         value = np.arange(256, dtype=np.uint8)
         self.apart = np.bitwise_count(value[:, None] ^ value)
 
+    def holds(self, shingles: np.ndarray) -> np.ndarray:
+        """Which of the shingles occur in any item."""
+        maybe = np.flatnonzero(self.maybe[shingles >> np.uint64(42)])
+        at = np.minimum(np.searchsorted(self.known, shingles[maybe]), len(self.known) - 1)
+        held = np.zeros(len(shingles), bool)
+        held[maybe[self.known[at] == shingles[maybe]]] = True
+        return held
+
     def matches(self, text: str | None) -> dict[object, tuple[float, int]]:
         """For each item found: its best similarity, and the word where that stretch starts."""
         words = word_hashes(text, punctuation=False)
+        usual = shingle_hashes(words, self.size)
+        usual_held = self.holds(usual)
+        n_held = usual_held.sum()
         best: dict[object, tuple[float, int]] = {}
-        for length, (names, sets, prints) in self._lengths_to_try(words):
-            shingles = shingle_hashes(words, min(self.size, length))
+        for length, (names, sets, prints) in self.lengths.items():
+            shingles, known = usual, usual_held
+            if length < self.size < len(words):  # such items are compared whole
+                shingles = shingle_hashes(words, length)
+                known = self.holds(shingles)
+            elif n_held < self.threshold * len(sets[0]) - 1e-9:
+                continue
             width = min(len(shingles), len(sets[0]))
-            held = np.concatenate([[0], np.isin(shingles, self.known).cumsum()])
+            if not width:
+                continue
+            held = np.concatenate([[0], known.cumsum()])
             starts = np.flatnonzero(held[width:] - held[:-width] >= self.threshold * len(sets[0]) - 1e-9)
             for i in range(0, len(starts), 500):
                 at = starts[i:i + 500]
@@ -81,15 +99,6 @@ class ItemIndex:
                         best[names[item]] = (float(score), int(at[k]))
         return best
 
-    def _lengths_to_try(self, words: np.ndarray) -> Iterator[tuple]:
-        shingles = shingle_hashes(words, self.size)
-        maybe = shingles[self.maybe[shingles >> np.uint64(42)]]
-        found = np.isin(maybe, self.known).sum() if len(maybe) else 0
-        for length, group in self.lengths.items():
-            # Items shorter than a shingle are compared whole and need a look of their own.
-            if length < self.size <= len(words) or found >= self.threshold * len(group[1][0]) - 1e-9 and found:
-                yield length, group
-
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", shingle_words: int = 5,
