@@ -181,9 +181,20 @@ def row_accounting_from(batch: DataFrame, deduped: DataFrame) -> DataFrame:
             .agg(F.sum("r.rows").cast("long").alias("rows")))
 
 
-def _rounded_pct(part: Column, whole: Column) -> Column:
-    """100 * part / whole to two decimals, halves to even on the scaled value."""
-    return F.rint(part / whole * 100 * 100) / 100
+def rounded_pct(part: Column, whole: Column) -> Column:
+    """100 * part / whole to two decimals, halves to even.
+
+    Decimal division keeps ties such as 14.375 exact.
+    """
+    exact = (part * 100).cast("decimal(20,0)") / whole.cast("decimal(20,0)")
+    return F.bround(exact, 2).cast("double")
+
+
+def rounded_pct_sql(part: str, whole: str) -> str:
+    """The same in SQL, from whole hundredths and what is left over."""
+    cut, rest = f"(10000 * {part} // {whole})", f"(10000 * {part} % {whole})"
+    return (f"(({cut} + case when 2 * {rest} > {whole} or (2 * {rest} = {whole} and {cut} % 2 = 1) "
+            "then 1 else 0 end) / 100)")
 
 
 def app_rating_health(clean: DataFrame) -> DataFrame:
@@ -191,7 +202,7 @@ def app_rating_health(clean: DataFrame) -> DataFrame:
     return (clean.where(F.col("app_id").isNotNull()).groupBy("app_id").agg(
         F.count("reviewId").alias("num_reviews"),
         F.avg("score").alias("avg_rating"),
-        _rounded_pct(F.count_if(F.col("score") <= 2), F.count(F.lit(1))).alias("pct_low_rating"),
+        rounded_pct(F.count_if(F.col("score") <= 2), F.count(F.lit(1))).alias("pct_low_rating"),
         F.min("at").alias("first_review"),
         F.max("at").alias("last_review"),
     ))
@@ -330,7 +341,7 @@ select outcome, rows::bigint as rows from counts
 
 APP_RATING_HEALTH_SQL = f"""
 select app_id, count(reviewId) as num_reviews, avg(score) as avg_rating,
-       round_even(count(*) filter (where score <= 2) / count(*) * 100 * 100, 0) / 100 as pct_low_rating,
+       {rounded_pct_sql("count(*) filter (where score <= 2)", "count(*)")} as pct_low_rating,
        min("at") as first_review, max("at") as last_review
 from ({NEW_BATCH_CLEANING_SQL}) c where app_id is not null group by app_id
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.sentiment import contradiction, keyword_table, sentiment
 from ratewise.functions.times import parse_iso_utc
-from ratewise.operators.cleaning import NEW_BATCH_CLEANING_SQL
+from ratewise.operators.cleaning import NEW_BATCH_CLEANING_SQL, rounded_pct, rounded_pct_sql
 
 
 def score_contradictions(clean: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def contradiction_kpis(scored: DataFrame) -> DataFrame:
         F.count("reviewId").alias("num_reviews"),
         F.avg("score").alias("avg_rating"),
         flagged.cast("long").alias("contradiction_count"),
-        (F.rint(flagged / F.count(F.lit(1)) * 100 * 100) / 100).alias("contradiction_rate"),
+        rounded_pct(flagged, F.count(F.lit(1))).alias("contradiction_rate"),
     ))
 
 
@@ -116,8 +116,7 @@ from (select *, {sentiment_sql('content')} as sentiment from ({NEW_BATCH_CLEANIN
 CONTRADICTION_KPIS_SQL = f"""
 select app_id, count(reviewId) as num_reviews, avg(score) as avg_rating,
        count(*) filter (where contradiction)::bigint as contradiction_count,
-       round_even(count(*) filter (where contradiction) / count(*) * 100 * 100, 0) / 100
-         as contradiction_rate
+       {rounded_pct_sql("count(*) filter (where contradiction)", "count(*)")} as contradiction_rate
 from ({CONTRADICTION_JOB_SQL}) j where app_id is not null group by app_id
 """
 

@@ -15,7 +15,7 @@ from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 13
 
 
 def training_rows(records: DataFrame) -> DataFrame:

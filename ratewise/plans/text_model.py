@@ -13,6 +13,7 @@ def rating_from_text_model(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned new-batch reviews with the rating predicted from their text."""
     training = rm.training_rows(read_table(spark, folder, REVIEW_RECORDS)).cache()
     model = rm.fit_rating_model(training)
+    training.unpersist()
     batch = new_batch_clean(spark, folder)
     out = rm.predict_ratings(model, batch).select(
         "batch_id", "line_no", "app_id", "reviewId", "score", "content", "predicted_score", "confidence")
