@@ -25,8 +25,8 @@ from ratewise.llm.vocabulary import MULTILINGUAL_RANKS, read_ranks, tokenizer_fi
 
 UNDETERMINED = "und"
 LONGEST_PIECE = 12
-#: A task forgets its scored words once there are so many, and scores so many at once.
-WORDS_KEPT, WORDS_AT_ONCE = 300_000, 20_000
+#: Texts whose new words are scored together, and scored words after which a task forgets them.
+TEXTS_AT_ONCE, WORDS_KEPT = 500, 100_000
 _RUNS = re.compile(r"[^\W\d_]+").findall
 
 
@@ -83,7 +83,7 @@ def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     order = np.argsort(lengths, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
         # Fewer long words at once, so that memory stays level.
-        step = max(1, 200_000 // len(words[part[0]]))
+        step = max(1, 50_000 // len(words[part[0]]))
         for i in range(0, len(part), step):
             yield part[i:i + step], [words[k] for k in part[i:i + step]]
 
@@ -178,18 +178,21 @@ def predict_language(text: Column, model: PieceModel) -> Column:
         number: dict[str, int] = {}
         scores = np.empty((0, len(model.languages)))
         for texts in batches:
-            if len(number) > WORDS_KEPT:
-                number, scores = {}, scores[:0]
-            numbered = [np.array([number.setdefault(w, len(number)) for w in letter_words(t)],
-                                 np.int32) for t in texts]
-            new = [w.encode() for w in islice(number, len(scores), None)]
-            scores = np.concatenate([scores, *(model.word_scores(new[i:i + WORDS_AT_ONCE])
-                                               for i in range(0, len(new), WORDS_AT_ONCE))])
-            yield pd.DataFrame([_best(scores[words].sum(axis=0), model.languages)
-                                if len(words) and model.languages else (UNDETERMINED, 0.0)
-                                for words in numbered], columns=["lang_pred", "score"])
-
-    return predict(text)
+            out: list[tuple[str, float]] = []
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                if len(number) > WORDS_KEPT:
+                    number, scores = {}, scores[:0]
+                numbered = [np.array([number.setdefault(w, len(number)) for w in letter_words(t)],
+                                     np.int32) for t in texts.iloc[start:start + TEXTS_AT_ONCE]]
+                if new := [w.encode() for w in islice(number, len(scores), None)]:
+                    scores = np.concatenate([scores, model.word_scores(new)])
+                out += [_best(scores[words].sum(axis=0), model.languages)
+                        if len(words) and model.languages else (UNDETERMINED, 0.0)
+                        for words in numbered]
+            yield pd.DataFrame(out, columns=["lang_pred", "score"])
+
+    # So declared, the prediction is not repeated for each later use of its fields.
+    return predict.asNondeterministic()(text)
 
 
 def _best(scores: np.ndarray, languages: list[str]) -> tuple[str, float]:

@@ -36,6 +36,10 @@ def _without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
     return pd.Series([rest(t, p) for t, p in zip(texts, dropped)], dtype=object)
 
 
+# So declared, the text is not put together again for each later use.
+_without_lines = _without_lines.asNondeterministic()
+
+
 def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       min_chars: int = 10, min_docs: int = 2) -> DataFrame:
     """Add ``n_lines``, ``n_dropped`` and ``kept_text`` to every row of ``docs``.
