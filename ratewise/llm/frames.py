@@ -6,16 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.session import new_run_dir
 
+#: Deletes the shuffle files of a query as soon as it ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     Cuts the lineage: later stages reread the files instead of repeating the work
-    when an executor is lost.
+    when an executor is lost.  What the write shuffled leaves the disks with it.
     """
     spark: SparkSession = df.sparkSession
     path = new_run_dir(spark, job)
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, True)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
