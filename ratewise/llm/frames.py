@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.session import new_run_dir
 
-#: Deletes the shuffle files of a query as soon as it ends.
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings for the time of a write: shuffle files are deleted as soon as it ends, and Python
+#: gets few rows at once, as texts can be long.
+_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+             "spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -18,12 +20,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = new_run_dir(spark, job)
-    before = spark.conf.get(_CLEANUP)
-    spark.conf.set(_CLEANUP, True)
+    before = {key: spark.conf.get(key) for key in _SETTINGS}
     try:
+        for key, value in _SETTINGS.items():
+            spark.conf.set(key, value)
         df.write.parquet(path)
     finally:
-        spark.conf.set(_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
