@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewise.session import new_run_dir
 
 #: Settings for the time of a write: shuffle files are deleted as soon as it ends, and Python
-#: gets few rows at once, as texts can be long.
+#: gets few rows and few bytes at once, as texts can be long.
 _SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-             "spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+             "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+             "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
