@@ -48,13 +48,16 @@ def price_or_zero_table(parsed: DataFrame) -> DataFrame:
 def catalog_join_check(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     """Left-join reviews to the catalog (null matches null); one row with the
     joined row count and the distinct review app ids left without a title,
-    ascending, a null id last."""
+    ascending, a null id last.
+
+    Reviews are counted per app before the join, so a very popular app is one row in it."""
     right = catalog.select(F.col("appId").alias("_appId"), F.col("title").alias("_title"))
-    joined = reviews.select("app_id").join(
+    counted = reviews.groupBy("app_id").agg(F.count(F.lit(1)).alias("_n"))
+    joined = counted.join(
         right, F.col("app_id").eqNullSafe(F.col("_appId")), "left")
     missing = F.col("_title").isNull()
     agg = joined.agg(
-        F.count(F.lit(1)).alias("joined_rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("joined_rows"),
         F.array_sort(F.collect_set(F.when(missing, F.col("app_id")))).alias("_ids"),
         F.max(F.when(missing & F.col("app_id").isNull(), F.lit(1))).alias("_null"),
     )

@@ -49,19 +49,19 @@ def fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return q.check_not_null(_tables(spark, folder))
+    return q.check_not_null(_stored_tables(spark, folder))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
-    return q.check_unique(_tables(spark, folder))
+    return q.check_unique(_stored_tables(spark, folder))
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    return q.check_relationships(_tables(spark, folder))
+    return q.check_relationships(_stored_tables(spark, folder))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return q.quality_report(_tables(spark, folder))
+    return q.quality_report(_stored_tables(spark, folder))
 
 
 def _published_dims(spark: SparkSession, store: TableStore, listings: DataFrame,
@@ -69,7 +69,7 @@ def _published_dims(spark: SparkSession, store: TableStore, listings: DataFrame,
     """Stage and rebuild the dimensions, publishing each as a table."""
     out = {}
     out["staged_apps"] = store.publish("staged_apps", wh.stage_apps(listings))
-    out["staged_reviews"] = store.publish("staged_reviews", wh.stage_reviews(records))
+    out["staged_reviews"] = hist.staged_by_landing(store, records)
     out["dim_categories"] = store.publish("dim_categories", wh.dim_categories(out["staged_apps"]))
     out["dim_developers"] = store.publish("dim_developers", wh.dim_developers(out["staged_apps"]))
     out["dim_date"] = store.publish("dim_date", wh.dim_date(out["staged_reviews"]))
@@ -78,12 +78,21 @@ def _published_dims(spark: SparkSession, store: TableStore, listings: DataFrame,
     return out
 
 
+def _stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Every warehouse table, built and written once, for checks that read them repeatedly."""
+    store = TableStore(spark, new_run_dir(spark, "checked_tables"))
+    tables = _published_dims(spark, store, *_inputs(spark, folder))
+    fact = wh.fact_rows(tables["staged_reviews"], tables["dim_apps"])
+    return tables | {"fact_reviews": store.publish("fact_reviews", fact)}
+
+
 def fact_reviews_incremental(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """High-water-mark fact after one run per landing date."""
     listings, records = _inputs(spark, folder)
     store = TableStore(spark, root or new_run_dir(spark, "fact_reviews_incremental"))
     apps = store.publish("dim_apps", wh.warehouse_tables(listings, records)["dim_apps"])
-    return hist.fact_reviews_incremental(store, records, apps)
+    staged = hist.staged_by_landing(store, records)
+    return hist.fact_reviews_incremental(store, staged, hist.landing_dates(records), apps)
 
 
 def fact_reviews_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -97,10 +106,10 @@ def fact_reviews_upsert(spark: SparkSession, folder: str, root: str | None = Non
 def incremental_load_gaps(spark: SparkSession, folder: str) -> DataFrame:
     listings, records = _inputs(spark, folder)
     store = TableStore(spark, new_run_dir(spark, "incremental_load_gaps"))
-    tables = wh.warehouse_tables(listings, records)
-    apps = store.publish("dim_apps", tables["dim_apps"])
-    fact = hist.fact_reviews_incremental(store, records, apps)
-    return hist.incremental_load_gaps(tables["staged_reviews"], apps, fact)
+    apps = store.publish("dim_apps", wh.warehouse_tables(listings, records)["dim_apps"])
+    staged = hist.staged_by_landing(store, records)
+    fact = hist.fact_reviews_incremental(store, staged, hist.landing_dates(records), apps)
+    return hist.incremental_load_gaps(staged, apps, fact)
 
 
 def snapshot_apps(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -117,7 +126,8 @@ def warehouse_build(spark: SparkSession, folder: str, root: str | None = None) -
     listings, records = _inputs(spark, folder)
     store = TableStore(spark, root or new_run_dir(spark, "warehouse_build"))
     tables = _published_dims(spark, store, listings, records)
-    tables["fact_reviews"] = hist.fact_reviews_incremental(store, records, tables["dim_apps"])
+    tables["fact_reviews"] = hist.fact_reviews_incremental(
+        store, tables["staged_reviews"], hist.landing_dates(records), tables["dim_apps"])
     history = hist.snapshot_apps(store, listings)
     store.publish("dim_apps_scd", hist.dim_apps_scd(history))
     return store.publish("quality_report", q.quality_report(tables))
