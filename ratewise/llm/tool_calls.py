@@ -1,14 +1,14 @@
 """Link tool calls of conversations with their results and check their arguments.
 
-Calls and results meet in a join on conversation and call id.  A result always follows its
-call, so (turn of the call, place in the turn, call before result) is a topological order of
-all events, and no conversation has to be gathered to number them.  Built from Spark's own
-functions only.
+Calls and results that share a conversation and a call id meet in order of occurrence: ids may
+come again in later turns.  A result always follows its call, so (turn of the call, place in the
+turn, call before result) is a topological order of all events, and no conversation has to be
+gathered to number them.  Built from Spark's own functions only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: What schema_of_variant says of values of each JSON Schema type.
@@ -21,17 +21,37 @@ def canonical_json(text: Column) -> Column:
     return F.to_json(F.try_parse_json(text))
 
 
+def _in_pairs(events: DataFrame) -> DataFrame:
+    """Events that share ``conv_id`` and ``call_id``, each ``call`` in a row with its ``result``."""
+    is_call = F.col("call").isNotNull()
+    turn = F.coalesce("call.position.turn", "result.turn")
+    # Without a turn, calls count as first and results as last.
+    when = F.when(turn.isNotNull(), 1).when(is_call, 0).otherwise(2)
+    so_far = (Window.partitionBy("conv_id", "call_id").orderBy(when, turn, is_call.desc())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    asked = F.last(F.when(is_call, F.struct(turn.alias("turn"))), ignorenulls=True).over(so_far)
+    nth = F.row_number().over(Window.partitionBy("conv_id", "call_id", "asked", is_call)
+                              .orderBy(when, turn, "call", "result"))
+    return (events.withColumn("asked", asked).withColumn("nth", nth)
+            .groupBy("conv_id", "call_id", "asked", "nth")
+            .agg(F.first("call", ignorenulls=True).alias("call"),
+                 F.first("result", ignorenulls=True).alias("result"))
+            .select("conv_id", "call_id", "call", "result"))
+
+
 def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
-    """A row per call or unmatched result, with its place, faults and canonical JSON.
+    """A row per call, with its result, and per unmatched result, with its place, faults and canonical JSON.
 
     ``messages`` has ``conv_id``, ``turn``, ``text``, ``tool_calls`` (array of structs ``id``,
     ``name``, ``arguments`` as JSON text) and ``tool_call_id`` (set on results).  ``tools``
     maps a tool's name to the JSON Schema of its arguments (``properties``, ``required``).
 
     ``status`` is ``linked``, ``no_result`` or ``no_call``; ``position`` sorts the rows of a
-    conversation topologically.  Of calls or results that repeat an id, the earliest counts.
-    Null ids link nothing: such calls have no result, and results without an id are no
-    results.  Unknown tools and arguments that are no JSON object are faults.
+    conversation topologically.  A result belongs to the latest turn before it that made calls
+    with its id; where that turn repeats the id, the first result is the first call's, and so
+    on.  Calls and results left over have no partner.  Null ids of calls or conversations link
+    nothing, and messages without a ``tool_call_id`` are no results.  Unknown tools and
+    arguments that are no JSON object are faults.
     """
     spark = messages.sparkSession
     schemas = F.broadcast(spark.createDataFrame(
@@ -39,16 +59,14 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
           list(s.get("required", []))) for name, s in tools.items()],
         "name string, types map<string,string>, required array<string>"))
     calls = (messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("place", "call"))
-             .select("conv_id", F.col("call.id").alias("call_id"),
-                     F.struct("turn", "place").alias("position"), "call.name", "call.arguments"))
-    once = calls.where("call_id is not null").groupBy("conv_id", "call_id").agg(
-        F.min(F.struct("position", "name", "arguments")).alias("call")).select(
-        "conv_id", "call_id", "call.*")
-    results = (messages.where("tool_call_id is not null")
-               .groupBy("conv_id", F.col("tool_call_id").alias("call_id"))
-               .agg(F.min(F.struct("turn", "text")).alias("result")))
-    linked = once.join(results, ["conv_id", "call_id"], "full").unionByName(
-        calls.where("call_id is null"), allowMissingColumns=True)
+             .select("conv_id", F.col("call.id").alias("call_id"), F.struct(
+                 F.struct("turn", "place").alias("position"), "call.name", "call.arguments").alias("call")))
+    results = messages.where("tool_call_id is not null").select(
+        "conv_id", F.col("tool_call_id").alias("call_id"), F.struct("turn", "text").alias("result"))
+    events = calls.unionByName(results, allowMissingColumns=True)
+    has_ids = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    linked = (_in_pairs(events.where(has_ids)).union(events.where(~has_ids))
+              .select("conv_id", "call_id", "call.*", "result"))
 
     values = F.try_parse_json("arguments")
     is_object = F.coalesce(F.schema_of_variant(values).startswith("OBJECT"), F.lit(False))

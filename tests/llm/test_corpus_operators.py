@@ -146,6 +146,28 @@ def test_calls_meet_their_results(spark):
     assert got["c9"]["status"] == "no_call" and got[None]["faults"] == ["unknown tool"]
 
 
+def test_every_call_and_result_with_a_repeated_id_stays(spark):
+    # Made-up calls of an invented tool; each turn numbers its calls anew.
+    def made(*names):
+        return [("call_0", name, "{}") for name in names]
+    rows = [(1, 0, None, made("a"), None), (1, 1, "for a", None, "call_0"),
+            (1, 2, None, made("b"), None),
+            (1, 3, None, made("c", "d"), None), (1, 4, "for c", None, "call_0"), (1, 5, "for d", None, "call_0"),
+            (1, 6, "one more", None, "call_0"),
+            (2, 0, "too early", None, "call_0"), (2, 1, None, made("e"), None), (2, 1, None, made("e"), None),
+            (None, 0, None, made("f"), None), (None, 0, None, made("g"), None), (None, 1, "whose?", None, "call_0")]
+    messages = spark.createDataFrame(
+        rows, "conv_id long, turn long, text string, "
+              "tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string")
+    got = tool_calls.link_tool_calls(messages, {"a": {}}).collect()
+    found = [(r["status"], *map(json.loads(r["json"]).get, ("name", "result"))) for r in got]
+    assert sorted(found, key=str) == sorted([
+        ("linked", "a", "for a"), ("no_result", "b", None), ("linked", "c", "for c"), ("linked", "d", "for d"),
+        ("no_call", None, "one more"), ("no_call", None, "too early"), ("no_result", "e", None),
+        ("no_result", "e", None), ("no_result", "f", None), ("no_result", "g", None),
+        ("no_call", None, "whose?")], key=str)
+
+
 def test_archive_records_refer_to_their_response(spark):
     page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n<p>Caf\xe9 &amp; more<script>no</script>"
     rows = [("r1", "http://a.example", "2026", page), ("r2", None, None, None)]
