@@ -184,6 +184,8 @@ def _confirmed_links(docs: DataFrame, families: DataFrame, id_type: str, shingle
 def _links_in_block(group: pd.DataFrame, min_percent: int) -> pd.DataFrame:
     """Links between open sets and members, without those that follow from earlier ones."""
     members, unlinked = group[~group["open"]], group[group["open"]]
+    if members.empty:  # Few long sets leave some blocks without a member.
+        return pd.DataFrame(columns=["doc", "other"])
     sets = [np.frombuffer(s, np.uint64) for s in members["shingles"]]
     sizes = np.array([len(s) for s in sets])
     shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)

@@ -84,6 +84,15 @@ def test_near_duplicates_equal_brute_force(docs, spark):
     assert minhash_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_families_with_more_blocks_than_members_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "BLOCK_SHINGLES", 10)
+    words = [f"w{i}" for i in range(400)]
+    # Neighbours share over 80 percent, the first and the last less.
+    texts = [(i, " ".join(words[i * 20:i * 20 + 300])) for i in range(5)]
+    got = minhash_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), shingle_words=2)
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {i: 0 for i in range(5)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
