@@ -1,6 +1,7 @@
 """Each corpus operator against a plain version of it, on small made-up rows with odd ones."""
 
 import json
+import textwrap
 
 import numpy as np
 import pytest
@@ -140,6 +141,22 @@ def test_licences_match_as_whole_texts(spark):
     assert [got[i][1] for i in (1, 2, 3, 4)] == ["MIT", None, None, None]
 
 
+def test_wrapped_and_titled_licences_match(spark):
+    known = license_scan.known_licenses(spark)
+    texts = {r["license_id"]: r["text"] for r in known.collect()}
+    body = texts["MIT"].partition("\n")[2]
+    # Made-up holders.
+    rows = [(f"{name} {width}", "Copyright Nobody, Inc.\n\n" + "\n".join(textwrap.wrap(text, width)))
+            for name, text in texts.items() if "GPL" not in name for width in (40, 66, 79)]
+    # These hold a notice of their own, which ends with its line.
+    rows += [(name, textwrap.indent(text, " # ")) for name, text in texts.items() if "GPL" in name]
+    rows += [("MIT bare", body), ("MIT titled", "The MIT License (MIT)\n\nCopyright © 2020 Nobody\n" + body),
+             ("BSD-3-Clause named", "Copyright (c) 2020, Nobody\nAll rights reserved.\n\n" + texts["BSD-3-Clause"]
+              .replace("name of the copyright holder", "name of Nobody").replace("\n2. ", "\n* "))]
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "name string, text string"), known).collect()
+    assert len(got) == len(rows) and [r["name"] for r in got if r["license_id"] != r["name"].split()[0]] == []
+
+
 def test_calls_meet_their_results(spark):
     # Made-up calls of an invented tool.
     call = [("c1", "find", '{"q": "x", "n": 2}'), ("c2", "find", '{"n": "two"}'), (None, "other", "no json")]
