@@ -1,7 +1,9 @@
 """Each corpus operator against a plain version of it, on small made-up rows with odd ones."""
 
+import gzip
 import json
 import textwrap
+import zlib
 
 import numpy as np
 import pytest
@@ -205,3 +207,27 @@ def test_archive_records_refer_to_their_response(spark):
     assert about["conversion"] == kinds["r1", "conversion"]["record_id"]
     assert about["headers"] == [["Content-Type", "text/html; charset=latin-1"]]
     assert kinds["r2", "conversion"]["block"] == ""
+
+
+def test_encoded_responses_give_their_text(spark):
+    # Made-up pages; "cut" and "br" hold deliberately damaged or unreadable bytes.
+    page = "<p>Café</p>".encode() + b"<p>more</p>" * 2000
+    text = "\n".join(["Café"] + ["more"] * 2000)
+    packed = gzip.compress(page)
+    chunks = b"".join(b"%x;note=1\r\n%s\r\n" % (len(c), c) for c in (packed[:20], packed[20:])) + b"0\r\nX-End: 1\r\n\r\n"
+    bare = zlib.compressobj(wbits=-15)
+    sent = {"gzip": ("Content-Encoding: gzip", packed), "zlib": ("content-encoding: deflate", zlib.compress(page)),
+            "bare": ("Content-Encoding: deflate", bare.compress(page) + bare.flush()),
+            "both": ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunks),
+            "members": ("Content-Encoding: gzip", gzip.compress(page[:50]) + gzip.compress(page[50:])),
+            "undone": ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", page),
+            "undone deflate": ("Content-Encoding: deflate", page), "undone br": ("Content-Encoding: br", page),
+            "cut": ("Content-Encoding: gzip", packed[:-12]), "br": ("Content-Encoding: br", b"\x8b\xff\x80")}
+    rows = [(k, None, None, f"HTTP/1.1 200 OK\r\n{head}\r\n\r\n".encode() + body) for k, (head, body) in sent.items()]
+    got = {(r["refers_to"], r["warc_type"]): r["block"] for r in warc_derivatives.derive_records(spark.createDataFrame(
+        rows, "record_id string, target_uri string, date string, content binary")).collect()}
+    assert [k for k in sent if k not in ("cut", "br") and got[k, "conversion"] != text] == []
+    assert got["cut", "conversion"].startswith("Café\nmore") and got["br", "conversion"] == ""
+    about = {k: json.loads(got[k, "metadata"]) for k in sent}
+    assert {k: a["not_decoded"] for k, a in about.items() if "not_decoded" in a} == {"br": "br"}
+    assert all(about[k]["payload_digest"] == warc_derivatives.digest(body) for k, (_, body) in sent.items())
