@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice
 
 import numpy as np
@@ -24,10 +25,10 @@ from ratewise.llm.frames import read_documents, stored
 from ratewise.llm.vocabulary import MULTILINGUAL_RANKS, read_ranks, tokenizer_file
 
 UNDETERMINED = "und"
-LONGEST_PIECE = 12
 #: Texts whose new words are scored together, and scored words after which a task forgets them.
 TEXTS_AT_ONCE, WORDS_KEPT = 500, 100_000
 _RUNS = re.compile(r"[^\W\d_]+").findall
+_OF_LETTERS = re.compile(rb"[a-z\x80-\xff]+").fullmatch
 
 
 def letter_words(text: str | None) -> list[str]:
@@ -46,12 +47,33 @@ class PieceModel:
     pieces: dict[bytes, int]
     probability: np.ndarray
 
+    @cached_property
+    def _known(self) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        """Length of the longest piece; sorted keys of all pieces, and their numbers; and which
+        beginnings of a key occur, as most strings are no piece."""
+        keys, numbers = [], []
+        for at, group in _by_length(list(self.pieces)):
+            *_, whole = _string_keys(group, len(group[0]))
+            keys.append(whole[:, 0])
+            numbers.append(at)
+        keys, numbers = np.concatenate(keys), np.concatenate(numbers)
+        order = np.argsort(keys)
+        begins = np.zeros(1 << 22, bool)
+        begins[keys >> np.uint64(42)] = True
+        return max(map(len, self.pieces)), keys[order], np.array([*self.pieces.values()])[numbers[order]], begins
+
     def lattice(self, words: list[bytes]) -> np.ndarray:
         """Piece number by word, end and length, for words of one length; -1: no such piece."""
-        size, get = len(words[0]), self.pieces.get
-        return np.array([[[get(w[end - n:end], -1) if n <= end else -1
-                           for n in range(1, min(size, LONGEST_PIECE) + 1)]
-                          for end in range(1, size + 1)] for w in words])
+        longest, keys, numbers, begins = self._known
+        size = len(words[0])
+        found = np.full((len(words), size, min(size, longest)), -1, np.int32)
+        for n, key in enumerate(_string_keys(words, found.shape[2])):
+            word, start = np.nonzero(begins[key >> np.uint64(42)])
+            key = key[word, start]
+            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            known = keys[at] == key
+            found[word[known], start[known] + n, n] = numbers[at[known]]
+        return found
 
     def forward(self, lattice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each beginning of each word, by language, and the logarithm of
@@ -59,8 +81,9 @@ class PieceModel:
         n_words, size, longest = lattice.shape
         alpha = np.zeros((size + 1, n_words, len(self.languages)))
         alpha[0], scale = 1, np.zeros((size + 1, n_words))
+        used = (lattice >= 0).any(axis=0)
         for end in range(1, size + 1):
-            for n in range(1, min(end, longest) + 1):
+            for n in np.flatnonzero(used[end - 1]) + 1:
                 alpha[end] += alpha[end - n] * self.probability[lattice[:, end - 1, n - 1]]
             scale[end] = scale[end - 1]
             if end % 8 == 0 and end < size:
@@ -78,6 +101,15 @@ class PieceModel:
         return out
 
 
+def _string_keys(words: list[bytes], longest: int) -> Iterator[np.ndarray]:
+    """For lengths 1, 2, ... ``longest``: a 64-bit key of each string of that length, by word and start."""
+    letters = np.frombuffer(b"".join(words), np.uint8).reshape(len(words), -1)
+    key = np.zeros(letters.shape, np.uint64)
+    for n in range(longest):
+        key = (key[:, :letters.shape[1] - n] + letters[:, n:] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        yield key
+
+
 def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     lengths = np.array([len(w) for w in words])
     order = np.argsort(lengths, kind="stable")
@@ -95,14 +127,15 @@ def learn_pieces(texts: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_i
 
     The model is fitted on a sample: about ``docs_per_language`` texts of each language,
     picked by a hash of their id.  Rows without a label or a letter teach nothing; without
-    any labelled row the model knows no language.  What reaches the driver is one number
-    per piece and language.
+    any labelled row the model knows no language.  Long runs of letters, as in scripts without
+    spaces, teach in stretches of 16 letters.  Pieces that no lower-case word can hold are left
+    out.  What reaches the driver is one number per piece and language.
     """
     labelled = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                             F.col(lang_col).alias("lang")).where("lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
-    pieces = {p: i for i, p in enumerate(sorted(p for p in ranks if len(p) <= LONGEST_PIECE))}
+    pieces = {p: i for i, p in enumerate(sorted(filter(_OF_LETTERS, ranks)))}
     probability = np.full((len(pieces) + 1, len(languages)), 1 / len(pieces))
     probability[-1] = 0
     model = PieceModel(languages, pieces, probability)
@@ -117,10 +150,9 @@ def learn_pieces(texts: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_i
         for rows in batches:
             found: Counter = Counter()
             for lang, text in zip(rows["lang"], rows["text"]):
-                found.update((lang, w) for w in letter_words(text))
-            # Longer runs of letters are rare and add nothing to what words teach.
-            yield pd.DataFrame([(lang, w, n) for (lang, w), n in found.items()
-                                if len(w.encode()) <= 32], columns=["lang", "word", "n"])
+                found.update((lang, part) for w in letter_words(text) for part in (
+                    [w] if len(w) <= 16 else [w[i:i + 16] for i in range(0, len(w), 16)]))
+            yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=["lang", "word", "n"])
 
     words = stored(sample.mapInPandas(count_words, "lang string, word string, n long")
                    .groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
@@ -143,20 +175,21 @@ def _expected_uses(words: DataFrame, model: PieceModel) -> DataFrame:
             for at, group in _by_length([w.encode() for w in rows["word"]]):
                 own, every = lang[at], np.arange(len(at))
                 lattice = model.lattice(group)
-                _, size, longest = lattice.shape
+                size = lattice.shape[1]
                 # One language per row, so the passes need only its column.
                 p = model.probability[lattice, own[:, None, None]]
                 alpha, beta = np.zeros((2, size + 1, len(at)))
                 alpha[0] = beta[size] = 1
+                used = [np.flatnonzero(u) + 1 for u in (lattice >= 0).any(axis=0)]
                 for end in range(1, size + 1):
-                    for n in range(1, min(end, longest) + 1):
+                    for n in used[end - 1]:
                         alpha[end] += alpha[end - n] * p[:, end - 1, n - 1]
                 for end in range(size, 0, -1):
-                    for n in range(1, min(end, longest) + 1):
+                    for n in used[end - 1]:
                         beta[end - n] += beta[end] * p[:, end - 1, n - 1]
                 weight = count[at] / np.maximum(alpha[size], 1e-300)
                 for end in range(1, size + 1):
-                    for n in range(1, min(end, longest) + 1):
+                    for n in used[end - 1]:
                         np.add.at(uses, (lattice[every, end - 1, n - 1], own),
                                   weight * alpha[end - n] * p[:, end - 1, n - 1] * beta[end])
             piece, language = np.nonzero(uses[:-1])
@@ -184,7 +217,7 @@ def predict_language(text: Column, model: PieceModel) -> Column:
                     number, scores = {}, scores[:0]
                 numbered = [np.array([number.setdefault(w, len(number)) for w in letter_words(t)],
                                      np.int32) for t in texts.iloc[start:start + TEXTS_AT_ONCE]]
-                if new := [w.encode() for w in islice(number, len(scores), None)]:
+                if model.languages and (new := [w.encode() for w in islice(number, len(scores), None)]):
                     scores = np.concatenate([scores, model.word_scores(new)])
                 out += [_best(scores[words].sum(axis=0), model.languages)
                         if len(words) and model.languages else (UNDETERMINED, 0.0)
