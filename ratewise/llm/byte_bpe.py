@@ -9,7 +9,7 @@ Spark deals out the documents, so memory depends on a batch and never on the cor
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heappop, heappush
 from itertools import islice
 
@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm.frames import read_documents
+from ratewise.llm.frames import read_documents, stored
 from ratewise.llm.vocabulary import ENGLISH_RANKS, read_ranks, tokenizer_file
 
 #: How texts are split before merging, as published with the vocabulary.  White space is
@@ -123,25 +123,34 @@ def replay_merges(words: list[bytes], table: MergeTable) -> list[np.ndarray]:
     return np.split(token[kept], np.searchsorted(kept, ends[:-1]))
 
 
+def _encode(batches: Iterator[pd.Series], ranks: dict[bytes, int]) -> Iterator[list[bytes]]:
+    split, table = regex.compile(SPLIT_PATTERN).findall, MergeTable(ranks)
+    number: dict[str, int] = {}
+    packed: list[bytes] = []
+    for texts in batches:
+        out: list[bytes] = []
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            if len(packed) > WORDS_KEPT:
+                number, packed = {}, []
+            numbered = [array("I", [number.setdefault(w, len(number)) for w in split(t or "")])
+                        for t in texts.iloc[start:start + TEXTS_AT_ONCE]]
+            if new := [w.encode() for w in islice(number, len(packed), None)]:
+                packed += [ids.astype("<u4").tobytes() for ids in replay_merges(new, table)]
+            out += [b"".join(map(packed.__getitem__, words)) for words in numbered]
+        yield out
+
+
+def _decode(packed: Iterable[bytes], pieces: dict[int, bytes]) -> list[bytes]:
+    return [b"".join(map(pieces.__getitem__, np.frombuffer(p, "<u4").tolist())) for p in packed]
+
+
 def encoder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     """Column function: text -> token ids as little-endian unsigned 32-bit integers."""
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        split, table = regex.compile(SPLIT_PATTERN).findall, MergeTable(ranks)
-        number: dict[str, int] = {}
-        packed: list[bytes] = []
-        for texts in batches:
-            out: list[bytes] = []
-            for start in range(0, len(texts), TEXTS_AT_ONCE):
-                if len(packed) > WORDS_KEPT:
-                    number, packed = {}, []
-                numbered = [array("I", [number.setdefault(w, len(number)) for w in split(t or "")])
-                            for t in texts.iloc[start:start + TEXTS_AT_ONCE]]
-                if new := [w.encode() for w in islice(number, len(packed), None)]:
-                    packed += [ids.astype("<u4").tobytes() for ids in replay_merges(new, table)]
-                out += [b"".join(map(packed.__getitem__, words)) for words in numbered]
-            yield pd.Series(out, dtype=object)
+        for packed in _encode(batches, ranks):
+            yield pd.Series(packed, dtype=object)
 
     return encode
 
@@ -151,14 +160,28 @@ def decoder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = {rank: p for p, rank in ranks.items()}.__getitem__
+        pieces = {rank: p for p, rank in ranks.items()}
         for packed in batches:
-            yield pd.Series([b"".join(map(piece, np.frombuffer(p, "<u4").tolist()))
-                             for p in packed], dtype=object)
+            yield pd.Series(_decode(packed, pieces), dtype=object)
 
     return decode
 
 
+def round_trip(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
+    """Column function: text -> struct of ``token_ids`` and the ``decoded`` bytes.
+
+    One Python worker does both, where an encoder and a decoder would take one each.
+    """
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pieces = {rank: p for p, rank in ranks.items()}
+        for packed in _encode(batches, ranks):
+            yield pd.DataFrame({"token_ids": packed, "decoded": _decode(packed, pieces)}, dtype=object)
+
+    # So declared, the work is not repeated for each later use of its fields.
+    return there_and_back.asNondeterministic()
+
+
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int],
                      text_col: str = "text") -> DataFrame:
     """Add ``n_tokens`` and ``token_ids`` (packed, see :func:`encoder`) to every row.
@@ -175,7 +198,8 @@ def documents_as_tokens(spark: SparkSession, folder: str,
                         tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: number of tokens, and digests of its ids and of the decoded bytes."""
     ranks = read_ranks(tokenizer_file(ENGLISH_RANKS, tokenizer_dir))
-    docs = read_documents(spark, folder).select("doc_id", "text")
-    return encode_documents(docs, ranks).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decoder(ranks)(F.col("token_ids")), 256).alias("decoded_sha256"))
+    docs = read_documents(spark, folder).select("doc_id", round_trip(ranks)(F.col("text")).alias("found"))
+    return stored(docs.select(
+        "doc_id", (F.octet_length("found.token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.token_ids", 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256")), "token-digests")

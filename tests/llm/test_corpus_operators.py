@@ -52,6 +52,9 @@ def test_tokens_equal_those_of_the_public_library(docs):
         text = r["text"] or ""
         assert np.frombuffer(r["token_ids"], "<u4").tolist() == library.encode_ordinary(text)
         assert bytes(r["back"]) == text.encode() and r["n_tokens"] == len(r["token_ids"]) // 4
+    both = docs.select(byte_bpe.round_trip(ranks)(docs.text).alias("r"), "text").select("r.*", "text").collect()
+    assert all(bytes(r["decoded"]) == (r["text"] or "").encode() for r in both)
+    assert sorted(bytes(r["token_ids"]) for r in both) == sorted(bytes(r["token_ids"]) for r in encoded.collect())
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark, data_dir):
@@ -72,6 +75,39 @@ def test_a_word_scores_as_the_sum_over_its_segmentations():
     assert np.isclose(model.word_scores([b"b" * 900])[0, 0], 900 * np.log(.3))
 
 
+def test_random_words_score_as_brute_force():
+    rng = np.random.default_rng(2)
+    pieces = {bytes(p): i for i, p in enumerate({tuple(rng.integers(97, 100, n)) for n in (1, 1, 2, 3, 5, 9, 14) * 12})}
+    pieces |= {p: len(pieces) + i for i, p in enumerate({b"a", b"b", b"c"} - set(pieces))}
+    chance = rng.random((len(pieces) + 1, 2))
+    chance[-1] = 0
+    model = language_id.PieceModel(["x", "y"], pieces, chance)
+
+    def total(word):
+        return 1 if not word else sum(total(word[n:]) * chance[pieces[word[:n]]]
+                                      for n in range(1, len(word) + 1) if word[:n] in pieces)
+
+    words = [bytes(rng.integers(97, 100, n).astype(np.uint8)) for n in (1, 2, 3, 7, 7, 12, 15)] + [*pieces][:9]
+    assert np.allclose(np.exp(model.word_scores(words)), [total(w) for w in words])
+
+
+def test_scripts_without_spaces_are_told_apart(spark):
+    rng = np.random.default_rng(3)
+    # Made-up texts of common characters; both languages share some of them.
+    letters = {"zh": "的一是不了人我在有他这为之大来以个中上们国和地到说时要就出会", "ja": "のにはをたがでてとしれさあいうるもかなこ国人大一中上出時"}
+    rows = [(i, "".join(rng.choice(list(letters[lang]), 80)), lang) for i, lang in enumerate(["zh", "ja"] * 100)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify_languages(
+        texts.where(language_id.held_out()), language_id.learn_from_documents(texts)).collect()
+    assert len(found) > 30 and all(r["lang"] == r["lang_pred"] for r in found)
+
+
+def test_without_labels_every_language_is_undetermined(spark):
+    texts = spark.createDataFrame([(1, "some unlabelled words", None)], "doc_id long, text string, lang string")
+    found = language_id.identify_languages(texts, language_id.learn_from_documents(texts)).collect()
+    assert [(r["lang_pred"], r["score"]) for r in found] == [("und", 0.0)]
+
+
 def test_near_duplicates_equal_brute_force(docs, spark):
     def words(text):
         w = (text or "").encode().lower().split()
