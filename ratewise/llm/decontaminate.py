@@ -3,8 +3,9 @@
 Every stretch of a document that is as long as an item gets a SimHash over its word
 shingles, unless it holds too few of the items' shingles to match any of them.  The
 64-bit fingerprints are cut into 8 blocks: two fingerprints within ``RADIUS`` bits differ
-in at most ``RADIUS // 8`` bits of some block, so a table of each block's near values finds
-all of them.  What it finds is confirmed by the exact weighted similarity of the shingles.
+in at most ``RADIUS // 8`` bits of some block.  An index tells for each value of a block
+which items are that near, so the 8 blocks of a stretch name every item within the radius.
+What they name is confirmed by the exact weighted similarity of the shingles.
 
 The items are taken in blocks of bounded size, and every block meets all documents.
 """
@@ -42,6 +43,26 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return both / (n.sum() + m.sum() - both)
 
 
+#: Bits in which two values of a block differ.
+_APART = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8))
+
+
+class FingerprintIndex:
+    """Fingerprints by the values that each of their 8 blocks is near to."""
+
+    def __init__(self, prints: np.ndarray):
+        self.prints = prints
+        # A bit per fingerprint, by block and value.
+        self.near = np.packbits((_APART[:, prints] <= RADIUS // 8).transpose(2, 0, 1), axis=-1)
+
+    def within_radius(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a wanted and a known fingerprint that differ in at most ``RADIUS`` bits."""
+        named = np.bitwise_or.reduce(self.near[np.arange(8), wanted], axis=1)
+        row, known = np.nonzero(np.unpackbits(named, axis=-1, count=len(self.prints)))
+        close = np.bitwise_count(wanted[row] ^ self.prints[known]).sum(axis=1) <= RADIUS
+        return row[close], known[close]
+
+
 class ItemIndex:
     """The items of one block, by their length in words."""
 
@@ -51,15 +72,12 @@ class ItemIndex:
         for name, text in items:
             if len(words := word_hashes(text, punctuation=False)):
                 by_length[len(words)].append((name, shingle_hashes(words, size)))
-        self.lengths = {n: (names, sets, fingerprints(np.array(sets)))
+        self.lengths = {n: (names, sets, FingerprintIndex(fingerprints(np.array(sets))))
                         for n, group in by_length.items() for names, sets in [zip(*group)]}
         known = [s for _, sets, _ in self.lengths.values() for s in sets]
         self.known = np.unique(np.concatenate(known)) if known else np.empty(0, np.uint64)
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.known >> np.uint64(42)] = True
-        # Bits in which two values of a block differ.
-        value = np.arange(256, dtype=np.uint8)
-        self.apart = np.bitwise_count(value[:, None] ^ value)
 
     def holds(self, shingles: np.ndarray) -> np.ndarray:
         """Which of the shingles occur in any item."""
@@ -78,7 +96,7 @@ class ItemIndex:
         best: dict[object, tuple[float, int]] = {}
         for length, (names, sets, prints) in self.lengths.items():
             shingles, known = usual, usual_held
-            if length < self.size < len(words):  # such items are compared whole
+            if length < min(self.size, len(words)):  # such items are compared whole
                 shingles = shingle_hashes(words, length)
                 known = self.holds(shingles)
             elif n_held < self.threshold * len(sets[0]) - 1e-9:
@@ -91,9 +109,7 @@ class ItemIndex:
             for i in range(0, len(starts), 500):
                 at = starts[i:i + 500]
                 stretches = shingles[at[:, None] + np.arange(width)]
-                apart = self.apart[fingerprints(stretches)[:, None, :], prints[None, :, :]]
-                near = (apart <= RADIUS // 8).any(axis=2) & (apart.sum(axis=2) <= RADIUS)
-                for k, item in np.argwhere(near):
+                for k, item in zip(*prints.within_radius(fingerprints(stretches))):
                     score = weighted_similarity(stretches[k], sets[item])
                     if score >= self.threshold and score > best.get(names[item], (0,))[0]:
                         best[names[item]] = (float(score), int(at[k]))

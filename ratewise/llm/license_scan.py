@@ -28,9 +28,13 @@ OPTIONAL = (r"\b(?:all rights reserved |including the next paragraph "
 #: The title of a short licence, up to its first sentence.
 TITLE = (r"^(?:(?:the|mit|expat|x11|isc|bsd|zero|two|three|[023]|clause|new|revised|modified|simplified|license) )+"
          r"(?=permission |redistribution )")
+#: Words that make a condition of what should be a name.
+NO_NAMES = ("who whom whose which that this must may shall will would should can could be is are was were been has have "
+            "had do does if unless until when where while except only not no but you your they their it pay paid "
+            "pays fee fees provided without with under each every any all").split()
 #: Names of those who give the licence, between words that stay.
-GIVERS = (r"\b(neither the name|software is provided by|in no event shall|as is and) .{1,200}? "
-          r"(contributors may|as is|be liable|disclaim) ")
+GIVERS = (r"\b(neither the name|software is provided by|in no event shall|as is and) "
+          rf"(?:(?!(?:{'|'.join(NO_NAMES)}) )\S+ ){{1,80}}?(contributors may|as is|be liable|disclaim) ")
 TERMS_END = "END OF TERMS AND CONDITIONS"
 
 
@@ -38,7 +42,8 @@ def canonical_text(text: Column) -> Column:
     """Lower case, without copyright notices, short titles and punctuation, in one spelling and spacing.
 
     A notice is a line that begins with "copyright" and a year, a sign or a name; where its
-    holders go on in the next line, that line stays.
+    holders go on in the next line, that line stays.  Where a licence names those who give it,
+    up to 80 words of names are left out; words that add a condition stay.
     """
     text = F.regexp_replace(F.lower(text), NOTICE, " ")
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))

@@ -160,6 +160,24 @@ def test_benchmark_items_are_found_inside_documents(spark):
     assert {(r[0], r[1], r[2]) for r in got.collect()} == {(1, 7, 1.0), (4, 7, 1.0), (5, 10, 1.0)}
 
 
+def test_short_benchmark_items_are_found_in_short_documents(spark):
+    # Each document is the item with words around it.
+    docs = spark.createDataFrame([(n, " ".join(["one two three", *"abcdefgh"[:n]])) for n in range(9)],
+                                 "doc_id long, text string")
+    found = decontaminate.find_items(docs, spark.createDataFrame([(1, "One, two three")], "item_id long, text string"))
+    assert sorted(r["doc_id"] for r in found.collect()) == list(range(9))
+
+
+def test_fingerprints_within_the_radius_equal_brute_force():
+    rng = np.random.default_rng(4)
+    known = rng.integers(0, 256, (300, 8), np.uint8)
+    flips = (rng.random((300, 64)) < rng.random((300, 1)) * 0.6).astype(np.uint8)
+    wanted = known ^ np.packbits(flips, axis=1)
+    apart = np.bitwise_count(wanted[:, None] ^ known).sum(axis=2)
+    assert list(zip(*decontaminate.FingerprintIndex(known).within_radius(wanted))) == [
+        tuple(x) for x in np.argwhere(apart <= decontaminate.RADIUS)]
+
+
 def test_line_quality_keeps_prose_and_rejects_menus(spark):
     prose = "\n".join(f"Line {i} tells of thing{i} and of other{i} things." for i in range(12))
     menu = "\n".join(f"Home{i} | About{i} | Contact{i} | More{i}" for i in range(12))
@@ -195,6 +213,19 @@ def test_wrapped_and_titled_licences_match(spark):
     assert len(got) == len(rows) and [r["name"] for r in got if r["license_id"] != r["name"].split()[0]] == []
 
 
+def test_only_names_may_differ_in_a_licence(spark):
+    known = license_scan.known_licenses(spark)
+    text = next(r["text"] for r in known.collect() if r["license_id"] == "BSD-3-Clause")
+    usual = "copyright holder"
+    # Made-up holders; the second one adds a condition.
+    names = ["Nobody and the " + "Very Long Society " * 15, "Nobody, who must be paid 100 dollars a year by every user"]
+    rows = [(i, text.replace(usual, name)) for i, name in enumerate(names)]
+    assert all(usual not in r[1].lower().replace("copyright holders", "") for r in rows)
+    got = by_id(license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known)
+                .select("doc_id", "license_id"))
+    assert [got[i][1] for i in (0, 1)] == ["BSD-3-Clause", None]
+
+
 def test_calls_meet_their_results(spark):
     # Made-up calls of an invented tool.
     call = [("c1", "find", '{"q": "x", "n": 2}'), ("c2", "find", '{"n": "two"}'), (None, "other", "no json")]
