@@ -220,7 +220,7 @@ def test_only_names_may_differ_in_a_licence(spark):
     # Made-up holders; the second one adds a condition.
     names = ["Nobody and the " + "Very Long Society " * 15, "Nobody, who must be paid 100 dollars a year by every user"]
     rows = [(i, text.replace(usual, name)) for i, name in enumerate(names)]
-    assert all(usual not in r[1].lower().replace("copyright holders", "") for r in rows)
+    assert all(f"name of {name}" in text for (_, text), name in zip(rows, names))
     got = by_id(license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known)
                 .select("doc_id", "license_id"))
     assert [got[i][1] for i in (0, 1)] == ["BSD-3-Clause", None]
