@@ -9,6 +9,8 @@ measured size allows and sort-merged otherwise.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,13 +37,12 @@ def strict_int(col) -> Column:
 
 
 def strict_decimal3(col) -> Column:
-    """Round to 3 decimals, halves away from zero, judged on the shortest
-    decimal text of the double; a value that does not fit fails the query."""
+    """Three decimals: the double times 1000 in double precision, rounded to a whole number with
+    halves away from zero, over 1000; a value that does not fit fails the query."""
     c = F.col(col) if isinstance(col, str) else col
-    text = c.cast("string")
-    dec = text.try_cast(PRICE_TYPE)
+    thousandths = F.round(c * 1000).try_cast(T.DecimalType(18, 0))
     return (F.when(c.isNull(), F.lit(None).cast(PRICE_TYPE))
-            .when(dec.isNotNull(), dec)
+            .when(thousandths.isNotNull(), (thousandths * F.lit(Decimal("0.001"))).cast(PRICE_TYPE))
             .otherwise(_fail("value does not fit decimal(18,3): ", c, PRICE_TYPE)))
 
 
@@ -153,8 +154,8 @@ STAGE_APPS_SQL = f"""
 select md5(appId) as app_key, appId as app_id, title as app_name, developer as developer_name,
        developerId as developer_id, developerEmail as developer_email,
        developerWebsite as developer_website, genre as category_name, genreId as category_id,
-       cast(cast(price as varchar) as decimal(18,3)) as price, not free as is_paid, installs,
-       cast(cast(score as varchar) as decimal(18,3)) as catalog_rating,
+       cast(round(price * 1000) / 1000 as decimal(18,3)) as price, not free as is_paid, installs,
+       cast(round(score * 1000) / 1000 as decimal(18,3)) as catalog_rating,
        cast(ratings as integer) as ratings_count
 from ({_CURRENT_SQL}) c
 """

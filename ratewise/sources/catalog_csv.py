@@ -16,9 +16,10 @@ from ratewise.functions.text import null_tokens_to_null, strip_ws
 
 CATALOG_UPDATE_HEADER = ["appId", "title", "developer", "score", "ratings", "installs", "genre", "price"]
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field with the comma after it: runs of text outside quotes and quoted stretches.  A quote that
+# is never closed is plain text.  The repeats are possessive, so a long line takes neither stack nor
+# a second look.
+_FIELD = r'((?:[^",]++|"[^"]*+"|")*+),'
 
 
 def _unquote(field: Column) -> Column:
@@ -33,7 +34,7 @@ def split_csv_lines(lines: DataFrame, header_line: int = 1) -> DataFrame:
     Header and blank lines are left out.
     """
     data = lines.where((F.col("line_no") != header_line) & (strip_ws("line") != ""))
-    fields = F.split(F.col("line"), _SPLIT_OUTSIDE_QUOTES, -1)
+    fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_FIELD), 1)
     return data.select("file_name", "line_no", "line",
                        F.transform(fields, _unquote).alias("fields")
                        ).withColumn("n_fields", F.size("fields"))
