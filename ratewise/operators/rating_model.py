@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUM_FEATURES = 1 << 13
@@ -64,3 +64,29 @@ def held_out_accuracy(training: DataFrame, fraction: float = 0.2, seed: int = 7,
     top = train.groupBy("label").count().orderBy(F.desc("count")).first()["label"]
     base = test.agg(F.avg((F.col("label") == F.lit(top)).cast("double"))).first()[0]
     return float(acc or 0.0), float(base or 0.0)
+
+
+# Labels by score: up to 2 negative, from 4 positive, else neutral.
+SENTIMENTS = ["negative", "neutral", "positive"]
+
+
+def sentiment_number(score: str) -> Column:
+    """Place in ``SENTIMENTS`` of the label that a score stands for."""
+    return F.when(F.col(score) >= 4, 2.0).when(F.col(score) <= 2, 0.0).when(F.col(score).isNotNull(), 1.0)
+
+
+def fit_sentiment_model(records: DataFrame, **params) -> PipelineModel:
+    """Learn the label of a review's score from its text, over all rows that have both."""
+    rows = records.select(F.col("content").alias("text"), sentiment_number("score").alias("label"))
+    rows = rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"(?U)\S")).cache()
+    model = fit_rating_model(rows, **params)
+    rows.unpersist()
+    return model
+
+
+def predict_sentiment(model: PipelineModel, rows: DataFrame, text_col: str = "content") -> DataFrame:
+    """Add ``sentiment``, which depends on the text alone; text without a letter or sign is neutral."""
+    scored = model.transform(rows.withColumn("text", F.coalesce(F.col(text_col), F.lit(""))))
+    label = F.element_at(F.array(*map(F.lit, SENTIMENTS)), F.col("prediction").cast("int") + 1)
+    return scored.withColumn("sentiment", F.when(F.col("text").rlike(r"(?U)\S"), label).otherwise("neutral")).select(
+        *rows.columns, "sentiment")

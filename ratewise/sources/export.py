@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratewise.functions.text import null_tokens_to_null
 from ratewise.functions.times import iso_timestamps_everywhere
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Columns of a raw review record.
+REVIEW_TYPES = {
+    "reviewId": "string", "app_id": "string", "app_name": "string", "userName": "string", "content": "string",
+    "score": "bigint", "thumbsUpCount": "bigint", "reviewCreatedVersion": "string", "at": "string",
+    "replyContent": "string", "repliedAt": "string", "landed_at": "timestamp", "seq": "bigint"}
+
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampFormat": ISO_MICROS + "XXX",
@@ -51,6 +58,37 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(multiLine="true", mode="FAILFAST", **_CSV_OPTIONS).csv(path)
 
 
+def write_text_csv(df: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
+    """Overwrite a CSV folder that keeps any text: every field is quoted, so that white space,
+    backslashes, carriage returns and line breaks survive.  Files stay small, as one with line
+    breaks in its fields is read by a single task."""
+    df.write.mode("overwrite").options(
+        **_CSV_OPTIONS, quoteAll="true", maxRecordsPerFile=rows_per_file,
+        timestampFormat=ISO_MICROS + "XXX").csv(path)
+
+
+def read_text_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV folder with a header; a field that equals a null token is null in every column.
+
+    Fields are read as text first, so that no parser changes them; a value that does not
+    fit its column's type fails the query.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+    fields = spark.read.schema(text).options(multiLine="true", mode="FAILFAST", **_CSV_OPTIONS).csv(path)
+    return fields.select(*[null_tokens_to_null(f.name).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def read_reviews_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Raw review JSON, read with an inferred schema, with the types that staging needs.
+
+    Text stays as it is, whatever it looks like.  A column that is null in every row, or that no
+    row has, is there as nulls.
+    """
+    found = spark.read.json(path)
+    return found.select(*[(F.col(c) if c in found.columns else F.lit(None)).cast(t).alias(c)
+                          for c, t in REVIEW_TYPES.items()])
+
+
 def json_array_documents(df: DataFrame, bucket: list[str], fields: list[str],
                          salt_buckets: int = 16) -> DataFrame:
     """One JSON array document per bucket of rows.

@@ -32,6 +32,14 @@ def land_pages(pages: DataFrame, titles: DataFrame) -> DataFrame:
     ).select(*LANDED_COLUMNS)
 
 
+def page_elements(pages: DataFrame, titles: DataFrame) -> DataFrame:
+    """The rows of ``land_pages`` with their ``position`` in the page."""
+    known = pages.join(titles, pages["app_id"] == titles["appId"], "inner")
+    return (known.select("fetch_run", "app_id", "page_no", F.col("_title").alias("app_name"),
+                         F.posexplode("reviews").alias("position", "_review"))
+            .select("fetch_run", "app_id", "page_no", "app_name", "position", "_review.*"))
+
+
 def land_pages_stream(spark: SparkSession, pages_path: str, pages_schema: T.StructType,
                       titles: DataFrame, out_path: str, checkpoint_path: str,
                       max_files_per_trigger: int | None = None) -> None:

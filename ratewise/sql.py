@@ -5,7 +5,8 @@ their own names; it lives beside the code of its query and is collected here
 for tests.
 """
 
-from ratewise.operators import analytics, catalog, cleaning, contradictions, kpis, versions, warehouse
+from ratewise.operators import (
+    analytics, app_reports, catalog, cleaning, contradictions, kpis, review_reports, versions, warehouse)
 
 RESULT_SQL = {
     "apps_catalog": catalog.APPS_CATALOG_SQL,
@@ -54,4 +55,11 @@ RESULT_SQL = {
     "app_monthly_trend": analytics.APP_MONTHLY_TREND_SQL,
     "latest_review_versions": versions.LATEST_REVIEW_VERSIONS_SQL,
     "review_edit_history": versions.REVIEW_EDIT_HISTORY_SQL,
+    "warehouse_review_cube": app_reports.REVIEW_CUBE_SQL,
+    "install_growth": app_reports.INSTALL_GROWTH_SQL,
+    "infer_review_schema": warehouse.STAGE_REVIEWS_SQL,
+    "review_reply_latency": review_reports.REVIEW_REPLY_LATENCY_SQL,
+    "reply_effect": review_reports.REPLY_EFFECT_SQL,
+    "reviewer_activity": review_reports.REVIEWER_ACTIVITY_SQL,
+    "low_rating_words": review_reports.LOW_RATING_WORDS_SQL,
 }

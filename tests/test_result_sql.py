@@ -2,7 +2,7 @@
 
 import pytest
 
-from ratewise.plans import analytics, batch, cleaning_jobs, warehouse_jobs
+from ratewise.plans import analytics, batch, cleaning_jobs, report_jobs, warehouse_jobs
 from ratewise.sql import RESULT_SQL
 
 from helpers import assert_same_rows, duck
@@ -54,6 +54,13 @@ QUERIES = {
     "app_monthly_trend": analytics.app_monthly_trend,
     "latest_review_versions": analytics.latest_review_versions,
     "review_edit_history": analytics.review_edit_history,
+    "warehouse_review_cube": report_jobs.warehouse_review_cube,
+    "install_growth": report_jobs.install_growth,
+    "infer_review_schema": report_jobs.infer_review_schema,
+    "review_reply_latency": report_jobs.review_reply_latency,
+    "reply_effect": report_jobs.reply_effect,
+    "reviewer_activity": report_jobs.reviewer_activity,
+    "low_rating_words": report_jobs.low_rating_words,
 }
 
 
