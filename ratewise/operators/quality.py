@@ -89,16 +89,17 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """All declared checks with failure counts and pass flags (28 rows)."""
     nn = check_not_null(tables).select("table_name", "column_name",
                                        F.lit("not_null").alias("check_name"), "failures")
-    uq = check_unique(tables).groupBy("table_name", "column_name").agg(
+    uq = check_unique(tables).groupBy("table_name", "column_name", F.lit("unique").alias("check_name")).agg(
         F.count(F.lit(1)).alias("failures"))
-    rel = check_relationships(tables).groupBy("table_name", "column_name").agg(
+    rel = check_relationships(tables).groupBy(
+        "table_name", "column_name", F.lit("relationships").alias("check_name")).agg(
         F.sum("child_rows").alias("failures"))
     spark = next(iter(tables.values())).sparkSession
     declared = spark.createDataFrame(
         [(t, c, "unique") for t, c in UNIQUE_CHECKS]
         + [(t, c, "relationships") for t, c, _, _ in RELATIONSHIP_CHECKS],
         "table_name string, column_name string, check_name string")
-    counted = declared.join(uq.unionByName(rel), ["table_name", "column_name"], "left").select(
+    counted = declared.join(uq.unionByName(rel), ["table_name", "column_name", "check_name"], "left").select(
         "table_name", "column_name", "check_name",
         F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"))
     return (nn.unionByName(counted)

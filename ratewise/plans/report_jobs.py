@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewise.functions.sentiment import contradiction
-from ratewise.operators import app_reports, cleaning, kpis, rating_model, review_reports
+from ratewise.operators import (
+    app_reports, cleaning, deliveries, kpis, rating_breaks, rating_model, review_reports)
 from ratewise.operators.catalog import current_catalog
 from ratewise.operators.consolidation import consolidate_reviews
 from ratewise.operators.contradictions import contradiction_kpis
@@ -17,7 +19,7 @@ from ratewise.session import new_run_dir
 from ratewise.sources import export
 from ratewise.sources.landing import app_titles, page_elements
 from ratewise.sources.tables import (
-    APP_LISTINGS, REVIEW_DRIFT_ROWS, REVIEW_PAGES, REVIEW_RECORDS, read_table)
+    APP_LISTINGS, REVIEW_BATCH_ROWS, REVIEW_DRIFT_ROWS, REVIEW_PAGES, REVIEW_RECORDS, read_table)
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +100,17 @@ def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def low_rating_words(spark: SparkSession, folder: str) -> DataFrame:
     return review_reports.low_rating_words(_records(spark, folder))
+
+
+def rating_break_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_breaks.rating_break_dates(_records(spark, folder))
+
+
+def delivery_check_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Report both kinds of delivered batches column by column, and set unusable rows aside."""
+    out = out or new_run_dir(spark, "delivery_check_job")
+    batch = read_table(spark, folder, REVIEW_BATCH_ROWS).withColumn("delivery", F.lit("batch"))
+    drift = cleaning.remap_schema_drift(read_table(spark, folder, REVIEW_DRIFT_ROWS))
+    delivered = batch.unionByName(drift.withColumn("delivery", F.lit("drift")))
+    _write(deliveries.quarantine(delivered), f"{out}/quarantine")
+    return _write(deliveries.delivery_report(delivered), f"{out}/column_report")

@@ -4,13 +4,15 @@ import itertools
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
+from fractions import Fraction
 from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
 from ratewise.functions.text import NULL_TOKENS
-from ratewise.operators import app_reports, catalog_update, history, review_reports, warehouse
+from ratewise.operators import (
+    app_reports, catalog_update, history, quality, rating_breaks, review_reports, warehouse)
 from ratewise.operators.catalog import current_catalog
 from ratewise.operators.consolidation import consolidate_reviews
 from ratewise.plans import cleaning_jobs, report_jobs
@@ -93,15 +95,64 @@ def test_medians_equal_plain_ones(spark):
 
 def test_words_hold_combining_marks_and_count_once_a_row(spark, data_dir):
     like = read_table(spark, f"{data_dir}/sf0.001", "review_records")
-    rows = [("a", 1, "Can't OPEN open café, café 2x"), ("a", 2, None), ("a", 5, "can open"), ("b", 1, "only low"),
+    rows = [("a", 1, "Can't OPEN open caf\u00e9, cafe\u0301 2x"), ("a", 2, None), ("a", 5, "can open"), ("b", 1, "only low"),
             ("c", 5, "only high"), (None, 1, "nobody"), ("a", None, "open")]
     got = review_reports.low_rating_words(made(spark, like, [
         {"app_id": a, "score": s, "content": c} for a, s, c in rows])).collect()
     assert {tuple(r) for r in got} == {
-        ("a", "can", 1, 1, .5, 1.0), ("a", "t", 1, 0, .5, 0.0), ("a", "open", 1, 1, .5, 1.0), ("a", "café", 1, 0, .5, 0.0),
+        ("a", "can", 1, 1, .5, 1.0), ("a", "t", 1, 0, .5, 0.0), ("a", "open", 1, 1, .5, 1.0), ("a", "caf\u00e9", 1, 0, .5, 0.0),
         ("a", "cafe\u0301", 1, 0, .5, 0.0), ("a", "x", 1, 0, .5, 0.0), ("b", "only", 1, 0, 1.0, None), ("b", "low", 1, 0, 1.0, None)}
 
 
+def test_breaks_equal_exact_fractions(spark, data_dir):
+    rng = random.Random(3)
+    like = read_table(spark, f"{data_dir}/sf0.001", "review_records")
+    rows = [(f"app{rng.randrange(40)}", rng.randrange(9), rng.choice([1, 2, 4, 5])) for _ in range(300)]
+    # Both days after the first split "tie" equally well; "flat" never changes; "once" has one day.
+    rows += [("tie", 0, 1), ("tie", 1, 3), ("tie", 2, 5), ("flat", 3, 4), ("flat", 4, 4), ("once", 1, 5), (None, 1, 5)]
+    expected = {}
+    for app in {a for a, _, _ in rows} - {None, "once"}:
+        own = [(d, s) for a, d, s in rows if a == app]
+
+        def spread(scores):
+            return sum((s - Fraction(sum(scores), len(scores))) ** 2 for s in scores)
+
+        sides = {day: ([s for d, s in own if d < day], [s for d, s in own if d >= day]) for day in {d for d, _ in own}}
+        best = min((spread(a) + spread(b), day) for day, (a, b) in sides.items() if a)[1] if len(sides) > 1 else None
+        if best is not None:
+            expected[app] = best, len(sides[best][0]), len(sides[best][1])
+    got = rating_breaks.rating_break_dates(made(spark, like, [
+        {"app_id": a, "score": s, "at": f"2025-03-0{d + 1}T10:00:00"} for a, d, s in rows])).collect()
+    assert {r["app_id"]: (r["break_date"].day - 1, r["reviews_before"], r["reviews_after"]) for r in got} == expected
+
+
+def test_quarantine_holds_what_cleaning_drops(spark, data_dir, scratch):
+    folder = f"{data_dir}/odd"
+    report_jobs.delivery_check_job(spark, folder, scratch)
+    held = spark.read.parquet(f"{scratch}/quarantine").where("delivery = 'batch'")
+    rows = read_table(spark, folder, "review_batch_rows")
+    assert 0 < held.count() == rows.count() - cleaning_jobs.clean_reviews(spark, folder).count()
+    assert held.select(rows.columns).exceptAll(rows).count() == 0
+
+
+def test_planted_faults_are_counted_in_every_check(spark):
+    columns = {}
+    for table, column in [*quality.NOT_NULL_CHECKS, *quality.UNIQUE_CHECKS, *[c[:2] for c in quality.RELATIONSHIP_CHECKS],
+                          *[c[2:] for c in quality.RELATIONSHIP_CHECKS]]:
+        columns.setdefault(table, []).append(column)
+    child = {c[:2] for c in quality.RELATIONSHIP_CHECKS}
+    # Ids 1 to 20 in every column; then a null, an id that repeats and, in child columns, two strangers.
+    ids = [*range(1, 21), None, 7, 7, 8]
+    tables = {t: spark.createDataFrame([tuple(99 if (t, c) in child and i in (1, 2) else v for c in names)
+                                        for i, v in enumerate(ids)], ", ".join(f"{c} int" for c in names))
+              for t, names in {t: sorted(set(c)) for t, c in columns.items()}.items()}
+    got = {(r["table_name"], r["column_name"], r["check_name"]): r["failures"] for r in quality.quality_report(tables).collect()}
+    expected = {(*c, "not_null"): 1 for c in quality.NOT_NULL_CHECKS}
+    expected |= {(*c, "unique"): 2 for c in quality.UNIQUE_CHECKS}
+    expected |= {(*c[:2], "relationships"): 2 for c in quality.RELATIONSHIP_CHECKS}
+    assert got == expected and len(got) == 28
+
+
 def _deliveries(spark, rows):
     """Rows (source, order values, time, content) as the four deliveries of one review."""
     own = {"landed": "landed_at timestamp, seq bigint", "pages": "fetch_run string, app_id string, page_no int, position int",
