@@ -1,7 +1,8 @@
 """Connected components of a graph of links, by alternating star steps.
 
 Each step hangs neighbours under the smallest node around them, so a chain shrinks by a
-constant factor a step and a node with very many neighbours is never gathered in one task.
+constant factor a step.  The links of one node stream through one task of a join, but are
+never held in memory together.
 """
 
 from __future__ import annotations
