@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.sentiment import contradiction
 from ratewise.operators import (
-    app_reports, cleaning, deliveries, kpis, rating_breaks, rating_model, review_reports)
+    app_reports, cleaning, deliveries, kpis, rating_breaks, rating_model, restatements, review_reports)
 from ratewise.operators.catalog import current_catalog
 from ratewise.operators.consolidation import consolidate_reviews
 from ratewise.operators.contradictions import contradiction_kpis
@@ -106,6 +106,12 @@ def rating_break_dates(spark: SparkSession, folder: str) -> DataFrame:
     return rating_breaks.rating_break_dates(_records(spark, folder))
 
 
+def monthly_kpi_restatements(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write how each landing changed the monthly figures of the apps."""
+    out = out or new_run_dir(spark, "monthly_kpi_restatements")
+    return _write(restatements.monthly_kpi_restatements(_records(spark, folder)), out)
+
+
 def delivery_check_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Report both kinds of delivered batches column by column, and set unusable rows aside."""
     out = out or new_run_dir(spark, "delivery_check_job")

@@ -6,8 +6,8 @@ for tests.
 """
 
 from ratewise.operators import (
-    analytics, app_reports, catalog, cleaning, contradictions, deliveries, kpis, review_reports, versions,
-    warehouse)
+    analytics, app_reports, catalog, cleaning, contradictions, deliveries, kpis, restatements, review_reports,
+    versions, warehouse)
 
 RESULT_SQL = {
     "apps_catalog": catalog.APPS_CATALOG_SQL,
@@ -63,5 +63,6 @@ RESULT_SQL = {
     "reply_effect": review_reports.REPLY_EFFECT_SQL,
     "reviewer_activity": review_reports.REVIEWER_ACTIVITY_SQL,
     "low_rating_words": review_reports.LOW_RATING_WORDS_SQL,
+    "monthly_kpi_restatements": restatements.MONTHLY_KPI_RESTATEMENTS_SQL,
     "delivery_check_job": deliveries.DELIVERY_REPORT_SQL,
 }

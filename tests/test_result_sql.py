@@ -61,6 +61,7 @@ QUERIES = {
     "reply_effect": report_jobs.reply_effect,
     "reviewer_activity": report_jobs.reviewer_activity,
     "low_rating_words": report_jobs.low_rating_words,
+    "monthly_kpi_restatements": report_jobs.monthly_kpi_restatements,
     "delivery_check_job": report_jobs.delivery_check_job,
 }
 
