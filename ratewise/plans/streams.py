@@ -33,6 +33,12 @@ def stream_daily_app_counts(spark: SparkSession, folder: str, root: str | None =
                                       f"{root}/_checkpoint")
 
 
+def stream_complaint_bursts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or new_run_dir(spark, "stream_complaint_bursts")
+    path, schema = _source(spark, folder)
+    return rs.stream_complaint_bursts(spark, path, schema, TableStore(spark, root), f"{root}/_checkpoint")
+
+
 def stream_contradiction_alerts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or new_run_dir(spark, "stream_contradiction_alerts")
     path, schema = _source(spark, folder)

@@ -3,13 +3,16 @@
 Each job reads the landed records as a file stream with a checkpoint and
 runs every available micro-batch (``availableNow``), so a stopped job resumes
 from its checkpoint.  Aggregates live in Spark's state store and are merged
-into a published KPI table after every micro-batch; merging replaces rows by
-key, so replaying a micro-batch after a failure changes nothing.
+into a published table after every micro-batch, of which only the parts with
+updated keys are rewritten; a micro-batch that was published is final, so
+replaying it after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +21,7 @@ from ratewise.functions.times import parse_iso_utc
 from ratewise.sources.store import TableStore
 
 FIRST_REVIEW_COLUMNS = ["reviewId", "app_id", "score", "content", "at", "landed_at", "seq"]
+BURST_GAP = "1 hour"
 ALERT_COLUMNS = ["seq", "reviewId", "app_id", "score", "sentiment", "content"]
 
 
@@ -69,14 +73,23 @@ def stream_first_reviews(spark: SparkSession, source: str, schema: T.StructType,
 # ---------------------------------------------------------------- running aggregates
 
 
-def _merge_by_key(store: TableStore, table: str, updates: DataFrame, keys: list[str]) -> None:
-    """Replace the rows of updated keys in the published table."""
-    current = store.read(table)
-    if current is None:
-        merged = updates
-    else:
-        merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    store.publish(table, merged)
+def _hashed_part(key: str, parts: int = 16) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("string")
+
+
+def _merge_batch(store: TableStore, table: str, batch_id: int, updates: DataFrame, part: Column,
+                 merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Merge a micro-batch into the parts of ``table`` that it touches, once."""
+    if not store.merge_parts(table, f"{batch_id:012d}", updates, part, merge):
+        # Published before a failure; Spark's state of this batch is only kept if all of it is read.
+        updates.write.format("noop").mode("overwrite").save()
+
+
+def _replace_by_key(store: TableStore, table: str, batch_id: int, updates: DataFrame,
+                    keys: list[str], part: Column) -> None:
+    """Replace the stored rows of updated keys."""
+    _merge_batch(store, table, batch_id, updates, part, lambda stored, new: stored.join(
+        new.select(*keys), keys, "left_anti").unionByName(new))
 
 
 def stream_app_kpis(spark: SparkSession, source: str, schema: T.StructType, store: TableStore,
@@ -94,7 +107,7 @@ def stream_app_kpis(spark: SparkSession, source: str, schema: T.StructType, stor
                F.sum("thumbsUpCount").alias("_thumbs"),
                F.min("_t").alias("first_review_date"), F.max("_t").alias("last_review_date")))
 
-    def merge(df: DataFrame, _bid: int) -> None:
+    def merge(df: DataFrame, batch_id: int) -> None:
         rows = df.select(
             "app_id", F.col("total_reviews").cast("long").alias("total_reviews"),
             (F.col("_score_sum") / F.when(F.col("_score_n") > 0, F.col("_score_n"))).alias("avg_score"),
@@ -102,7 +115,7 @@ def stream_app_kpis(spark: SparkSession, source: str, schema: T.StructType, stor
             F.col("max_score").cast("int").alias("max_score"),
             F.coalesce(F.col("_thumbs"), F.lit(0)).cast("long").alias("total_thumbs_up"),
             "first_review_date", "last_review_date")
-        _merge_by_key(store, table, rows, ["app_id"])
+        _replace_by_key(store, table, batch_id, rows, ["app_id"], _hashed_part("app_id"))
 
     _run(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     return store.read(table)
@@ -120,15 +133,60 @@ def stream_daily_app_counts(spark: SparkSession, source: str, schema: T.StructTy
                F.count("reviewId").alias("daily_reviews"),
                F.sum("score").alias("_s"), F.count("score").alias("_n")))
 
-    def merge(df: DataFrame, _bid: int) -> None:
+    def merge(df: DataFrame, batch_id: int) -> None:
         rows = df.select("app_id", "date", F.col("daily_reviews").cast("long").alias("daily_reviews"),
                          (F.col("_s") / F.when(F.col("_n") > 0, F.col("_n"))).alias("daily_avg_score"))
-        _merge_by_key(store, table, rows, ["app_id", "date"])
+        # Landings bring reviews of few months, apart from late ones.
+        _replace_by_key(store, table, batch_id, rows, ["app_id", "date"], F.date_format("date", "yyyy-MM"))
 
     _run(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     return store.read(table)
 
 
+# ---------------------------------------------------------------- bursts of complaints
+
+
+def join_bursts(bursts: DataFrame, gap: str = BURST_GAP) -> DataFrame:
+    """Join bursts of an app that overlap or follow each other within ``gap``.
+
+    Joining in any order and grouping gives the same bursts, so stored ones can take in new
+    complaints without a look at the single complaints behind them.
+    """
+    in_time = Window.partitionBy("app_id").orderBy("first_at", "last_at")
+    so_far = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("first_at") > so_far + F.expr(f"interval {gap}"), F.lit(True))
+    return (bursts.withColumn("starts", starts.cast("int"))
+            .withColumn("burst", F.sum("starts").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("app_id", "burst")
+            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
+                 F.sum("complaints").alias("complaints")).drop("burst"))
+
+
+def stream_complaint_bursts(spark: SparkSession, source: str, schema: T.StructType, store: TableStore,
+                            checkpoint: str, table: str = "complaint_bursts",
+                            max_files_per_trigger: int | None = None, low: int = 2) -> DataFrame:
+    """Per app, runs of low ratings with at most ``BURST_GAP`` between neighbours.
+
+    Late complaints count too and may join stored bursts.  A row that is stored twice (same
+    ``seq``) counts once; for that, Spark's state keeps the ``seq`` of every complaint.
+    """
+    complaints = (_source(spark, source, schema, max_files_per_trigger)
+                  .where(F.col("score") <= low).select("seq", "app_id", parse_iso_utc("at").alias("at"))
+                  .where("app_id is not null and at is not null").dropDuplicates(["seq"]))
+
+    def merge(df: DataFrame, batch_id: int) -> None:
+        # Complaints of one clock hour always belong together, so a hot app is reduced to its hours
+        # before its rows meet in one task.
+        hours = (df.groupBy("app_id", F.date_trunc("hour", "at").alias("hour"))
+                 .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"),
+                      F.count(F.lit(1)).alias("complaints")).drop("hour"))
+        _merge_batch(store, table, batch_id, join_bursts(hours), _hashed_part("app_id"),
+                     lambda stored, new: join_bursts(stored.unionByName(new)))
+
+    _run(complaints.writeStream.foreachBatch(merge), checkpoint)
+    return store.read(table)
+
+
 # ---------------------------------------------------------------- alerts
 
 
