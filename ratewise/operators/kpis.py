@@ -89,6 +89,11 @@ def top_app_by_volume(kpis_with_titles: DataFrame) -> DataFrame:
             .select("app_id", "title", "total_reviews", "avg_score"))
 
 
+def of_top_app(records: DataFrame, top_app: DataFrame) -> DataFrame:
+    """Reviews of the chosen app, so that no other app is aggregated for its series."""
+    return records.join(F.broadcast(top_app.select("app_id")), "app_id", "left_semi")
+
+
 def top_app_series(daily: DataFrame, top_app: DataFrame) -> DataFrame:
     """Daily rows of the chosen app in date order (semi-join on one row)."""
     one = F.broadcast(top_app.select("app_id"))

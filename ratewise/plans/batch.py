@@ -65,14 +65,14 @@ def top_app_by_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_app_series(spark: SparkSession, folder: str) -> DataFrame:
-    daily = kpis.app_daily_metrics(_records(spark, folder))
-    return kpis.top_app_series(daily, top_app_by_volume(spark, folder))
+    top = top_app_by_volume(spark, folder)
+    return kpis.top_app_series(kpis.app_daily_metrics(kpis.of_top_app(_records(spark, folder), top)), top)
 
 
 def rating_trend_top_app(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard series: smoothed daily rating of the most-reviewed app."""
-    daily = kpis.app_daily_metrics(_records(spark, folder))
-    return kpis.rating_trend(daily, top_app_by_volume(spark, folder))
+    top = top_app_by_volume(spark, folder)
+    return kpis.rating_trend(kpis.app_daily_metrics(kpis.of_top_app(_records(spark, folder), top)), top)
 
 
 def review_kpis_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

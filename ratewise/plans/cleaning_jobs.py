@@ -22,9 +22,20 @@ def _current(spark, folder):
     return cat.current_catalog(read_table(spark, folder, APP_LISTINGS))
 
 
-def new_batch_deduped(spark: SparkSession, folder: str) -> DataFrame:
-    """Null tokens nulled, then the first row per review id in file order."""
-    return cl.dedup_keep_first(cl.nullify_tokens(_batch(spark, folder)))
+def new_batch_deduped(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Null tokens nulled, then the first row per review id in file order.
+
+    Only ``columns`` are shuffled, next to the review id and the file order; all if none is named.
+    """
+    batch = _batch(spark, folder)
+    if columns:
+        batch = batch.select(*cl.FILE_ORDER, "reviewId", *columns)
+    return cl.dedup_keep_first(cl.nullify_tokens(batch))
+
+
+def new_batch_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned new-batch reviews without their texts and names."""
+    return cl.clean_reviews(new_batch_deduped(spark, folder, "app_id", "score", "at"))
 
 
 def new_batch_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,19 +118,19 @@ def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_app_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return cl.orphan_app_ids(new_batch_deduped(spark, folder), _current(spark, folder))
+    return cl.orphan_app_ids(new_batch_deduped(spark, folder, "app_id"), _current(spark, folder))
 
 
 def row_accounting(spark: SparkSession, folder: str) -> DataFrame:
-    return cl.row_accounting(_batch(spark, folder))
+    return cl.row_accounting(_batch(spark, folder).select(*cl.FILE_ORDER, "reviewId", "score", "at"))
 
 
 def app_rating_health(spark: SparkSession, folder: str) -> DataFrame:
-    return cl.app_rating_health(new_batch_clean(spark, folder))
+    return cl.app_rating_health(new_batch_ratings(spark, folder))
 
 
 def overall_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return cl.overall_daily_metrics(new_batch_clean(spark, folder))
+    return cl.overall_daily_metrics(new_batch_ratings(spark, folder))
 
 
 # ---------------------------------------------------------------- contradictions

@@ -106,13 +106,6 @@ class TableStore:
                         if e["kind"] == "delta" and e["version"] != exclude})
         return self.spark.read.parquet(*paths) if paths else None
 
-    def applied(self, table: str, run: str) -> bool:
-        """Whether ``run`` is marked as already applied to ``table``."""
-        return any(e["version"] == run for e in self._entries(f"{table}/runs"))
-
-    def mark_applied(self, table: str, run: str) -> None:
-        self._record(f"{table}/runs", "mark", run, "")
-
     def has_delta(self, table: str, run: str) -> bool:
         return any(e["kind"] == "delta" and e["version"] == run for e in self._entries(table))
 
