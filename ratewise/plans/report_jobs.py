@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.sentiment import contradiction
 from ratewise.operators import (
-    app_reports, cleaning, deliveries, kpis, rating_breaks, rating_model, restatements, review_reports)
+    app_reports, cleaning, deliveries, kpis, rating_breaks, rating_model, restatements, review_reports,
+    similar_apps as competitors)
 from ratewise.operators.catalog import current_catalog
 from ratewise.operators.consolidation import consolidate_reviews
 from ratewise.operators.contradictions import contradiction_kpis
@@ -18,6 +19,7 @@ from ratewise.plans.warehouse_jobs import dim_apps_scd
 from ratewise.session import new_run_dir
 from ratewise.sources import export
 from ratewise.sources.landing import app_titles, page_elements
+from ratewise.sources.store import TableStore
 from ratewise.sources.tables import (
     APP_LISTINGS, REVIEW_BATCH_ROWS, REVIEW_DRIFT_ROWS, REVIEW_PAGES, REVIEW_RECORDS, read_table)
 
@@ -46,6 +48,12 @@ def install_growth(spark: SparkSession, folder: str) -> DataFrame:
     return app_reports.install_growth(read_table(spark, folder, APP_LISTINGS))
 
 
+def similar_apps(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The ten likeliest competitors of each current app, by description."""
+    store = TableStore(spark, root or new_run_dir(spark, "similar_apps"))
+    return competitors.similar_apps(store, read_table(spark, folder, APP_LISTINGS))
+
+
 def consolidate_reviews_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write one current review table out of all four deliveries, and its per-app KPIs."""
     out = out or new_run_dir(spark, "consolidate_reviews_job")

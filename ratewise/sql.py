@@ -7,7 +7,7 @@ for tests.
 
 from ratewise.operators import (
     analytics, app_reports, catalog, cleaning, contradictions, deliveries, kpis, restatements, review_reports,
-    versions, warehouse)
+    similar_apps, versions, warehouse)
 
 RESULT_SQL = {
     "apps_catalog": catalog.APPS_CATALOG_SQL,
@@ -64,5 +64,6 @@ RESULT_SQL = {
     "reviewer_activity": review_reports.REVIEWER_ACTIVITY_SQL,
     "low_rating_words": review_reports.LOW_RATING_WORDS_SQL,
     "monthly_kpi_restatements": restatements.MONTHLY_KPI_RESTATEMENTS_SQL,
+    "similar_apps": similar_apps.SIMILAR_APPS_SQL,
     "delivery_check_job": deliveries.DELIVERY_REPORT_SQL,
 }

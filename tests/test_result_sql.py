@@ -62,6 +62,7 @@ QUERIES = {
     "reviewer_activity": report_jobs.reviewer_activity,
     "low_rating_words": report_jobs.low_rating_words,
     "monthly_kpi_restatements": report_jobs.monthly_kpi_restatements,
+    "similar_apps": report_jobs.similar_apps,
     "delivery_check_job": report_jobs.delivery_check_job,
 }
 
