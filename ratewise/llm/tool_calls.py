@@ -8,6 +8,8 @@ gathered to number them.  Built from Spark's own functions only.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,51 @@ JSON_TYPES = {"string": "STRING", "integer": "BIGINT", "number": "(?:BIGINT|DECI
 def canonical_json(text: Column) -> Column:
     """JSON with sorted keys and no spaces; null if it is no JSON."""
     return F.to_json(F.try_parse_json(text))
+RULE = ("path string, label string, types string, choices array<string>, required array<string>, "
+        "listed array<string>, item_types string, item_choices array<string>")
+
+
+def _types(schema: dict) -> str:
+    named = schema.get("type", [])
+    return "|".join(JSON_TYPES[t] for t in ([named] if isinstance(named, str) else named)) or ".*"
+
+
+def _choices(schema: dict) -> list[str] | None:
+    """Allowed values as canonical JSON."""
+    if "enum" in schema:
+        return [json.dumps(v, sort_keys=True, separators=(",", ":"), ensure_ascii=False) for v in schema["enum"]]
+
+
+def schema_rules(schema: dict, path: str = "$", label: str = "") -> list[tuple]:
+    """A schema as flat rules, one for each object and property, outer ones first."""
+    properties, items = schema.get("properties", {}), schema.get("items", {})
+    rules = [(path, label, _types(schema), _choices(schema), schema.get("required", []),
+              list(properties) if schema.get("additionalProperties") is False else None,
+              _types(items), _choices(items))]
+    for name, inner in properties.items():
+        rules += schema_rules(inner, f"{path}['{name}']", f"{label}.{name}" if label else name)
+    return rules
+
+
+def _faults(rule: Column, arguments: Column) -> Column:
+    """What a value breaks of the rule for its place; nothing if the value isn't given."""
+    value = F.try_variant_get(arguments, rule["path"], "variant")
+    kind, text = F.schema_of_variant(value), F.to_json(value)
+
+    def fits(kind: Column, text: Column, types: str, choices: str) -> Column:
+        return (F.rlike(kind, F.concat(F.lit("^(?:"), rule[types], F.lit(")$")))
+                & (rule[choices].isNull() | F.array_contains(F.coalesce(rule[choices], F.array()), text)))
+
+    items = F.from_json(F.when(kind.startswith("ARRAY"), text), "array<variant>")
+    wrong = (~fits(kind, text, "types", "choices") | F.coalesce(F.exists(items, lambda i: ~fits(
+        F.schema_of_variant(i), F.to_json(i), "item_types", "item_choices")), F.lit(False)))
+    names = F.map_keys(F.from_json(F.when(kind.startswith("OBJECT"), text), "map<string,variant>"))
+    inner = lambda fault, some: F.transform(F.coalesce(some, F.array().cast("array<string>")), lambda n: F.concat(
+        F.lit(fault), F.when(rule["label"] == "", "").otherwise(F.concat(rule["label"], F.lit("."))), n))
+    return F.when(value.isNull(), F.array().cast("array<string>")).otherwise(F.concat(
+        F.when(wrong, F.array(F.concat(F.lit("wrong: "), rule["label"]))).otherwise(F.array().cast("array<string>")),
+        inner("missing: ", F.array_except(rule["required"], names)),
+        inner("not listed: ", F.when(rule["listed"].isNotNull(), F.array_except(names, rule["listed"])))))
 
 
 def _in_pairs(events: DataFrame) -> DataFrame:
@@ -44,7 +91,7 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
 
     ``messages`` has ``conv_id``, ``turn``, ``text``, ``tool_calls`` (array of structs ``id``,
     ``name``, ``arguments`` as JSON text) and ``tool_call_id`` (set on results).  ``tools``
-    maps a tool's name to the JSON Schema of its arguments (``properties``, ``required``).
+    maps a tool's name to the JSON Schema of its arguments.
 
     ``status`` is ``linked``, ``no_result`` or ``no_call``; ``position`` sorts the rows of a
     conversation topologically.  A result belongs to the latest turn before it that made calls
@@ -52,12 +99,14 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     on.  Calls and results left over have no partner.  Null ids of calls or conversations link
     nothing, and messages without a ``tool_call_id`` are no results.  Unknown tools and
     arguments that are no JSON object are faults.
+
+    Of JSON Schema, ``type``, ``enum``, ``required``, ``additionalProperties: false`` and
+    ``properties`` at any depth are checked, and ``type`` and ``enum`` of an array's ``items``;
+    other keywords are not.  Arguments that a schema doesn't list are allowed by default.
     """
     spark = messages.sparkSession
     schemas = F.broadcast(spark.createDataFrame(
-        [(name, {k: JSON_TYPES.get(v.get("type"), ".*") for k, v in s.get("properties", {}).items()},
-          list(s.get("required", []))) for name, s in tools.items()],
-        "name string, types map<string,string>, required array<string>"))
+        [(name, schema_rules(schema)) for name, schema in tools.items()], f"name string, rules array<struct<{RULE}>>"))
     calls = (messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("place", "call"))
              .select("conv_id", F.col("call.id").alias("call_id"), F.struct(
                  F.struct("turn", "place").alias("position"), "call.name", "call.arguments").alias("call")))
@@ -68,20 +117,12 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     linked = (_in_pairs(events.where(has_ids)).union(events.where(~has_ids))
               .select("conv_id", "call_id", "call.*", "result"))
 
-    values = F.try_parse_json("arguments")
-    is_object = F.coalesce(F.schema_of_variant(values).startswith("OBJECT"), F.lit(False))
-    given = F.from_json(F.when(is_object, F.to_json(values)), "map<string,variant>")
-    known = F.col("types").isNotNull()
-    wrong = F.filter(F.map_keys("given"), lambda k: ~F.coalesce(F.rlike(
-        F.schema_of_variant(F.col("given")[k]),
-        F.concat(F.lit("^"), F.col("types")[k], F.lit("$"))), F.lit(False)))
-    missing = F.filter("required", lambda k: ~F.array_contains(F.map_keys("given"), k))
+    is_object = F.coalesce(F.schema_of_variant("parsed").startswith("OBJECT"), F.lit(False))
     faults = (F.when(F.col("position").isNull(), F.array().cast("array<string>"))
-              .when(~known, F.array(F.lit("unknown tool")))
-              .when(F.col("given").isNull(), F.array(F.lit("arguments are no JSON object")))
-              .otherwise(F.concat(F.transform(missing, lambda k: F.concat(F.lit("missing: "), k)),
-                                  F.transform(wrong, lambda k: F.concat(F.lit("wrong: "), k)))))
-    return (linked.join(schemas, "name", "left").withColumn("given", given).select(
+              .when(F.col("rules").isNull(), F.array(F.lit("unknown tool")))
+              .when(~is_object, F.array(F.lit("arguments are no JSON object")))
+              .otherwise(F.flatten(F.transform("rules", lambda rule: _faults(rule, F.col("parsed"))))))
+    return (linked.join(schemas, "name", "left").withColumn("parsed", F.try_parse_json("arguments")).select(
         "conv_id", "call_id",
         F.when(F.col("position").isNull(), "no_call").when(F.col("result").isNull(), "no_result")
         .otherwise("linked").alias("status"),

@@ -298,3 +298,23 @@ def test_encoded_responses_give_their_text(spark):
     about = {k: json.loads(got[k, "metadata"]) for k in sent}
     assert {k: a["not_decoded"] for k, a in about.items() if "not_decoded" in a} == {"br": "br"}
     assert all(about[k]["payload_digest"] == warc_derivatives.digest(body) for k, (_, body) in sent.items())
+
+
+def test_arguments_are_checked_at_any_depth(spark):
+    # Made-up calls of an invented tool.
+    place = {"type": "object", "properties": {"zip": {"type": "string"}}, "required": ["zip"], "additionalProperties": False}
+    tools = {"book": {"type": "object", "required": ["unit", "day"], "properties": {
+        "unit": {"type": "string", "enum": ["é", "f"]}, "place": place, "n": {"type": ["integer", "null"]},
+        "tags": {"type": "array", "items": {"type": "string", "enum": ["x", "y"]}}}}}
+    cases = {
+        '{"unit": "é", "day": 1, "other": [1], "n": null, "tags": ["x"], "place": {"zip": "1"}}': [],
+        '{"unit": "k", "day": null, "n": 1.5, "tags": ["x", "z"]}': ["wrong: unit", "wrong: n", "wrong: tags"],
+        '{"unit": "f", "place": {"city": "a"}, "tags": []}': ["missing: day", "missing: place.zip", "not listed: place.city"],
+        '{"unit": 3, "day": "", "place": "a", "tags": "x"}': ["wrong: unit", "wrong: place", "wrong: tags"],
+        '{}': ["missing: unit", "missing: day"], '[1]': ["arguments are no JSON object"], '{"unit"': ["arguments are no JSON object"],
+    }
+    messages = spark.createDataFrame(
+        [("a", i, "", [(str(i), "book", text)], None) for i, text in enumerate(cases)],
+        "conv_id string, turn int, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string")
+    got = {int(r["call_id"]): sorted(r["faults"]) for r in tool_calls.link_tool_calls(messages, tools).collect()}
+    assert got == {i: sorted(faults) for i, faults in enumerate(cases.values())}
