@@ -36,3 +36,9 @@ def test_each_stage_takes_out_what_it_should(spark, data_dir, scratch):
     assert sorted(((r["doc_id"] or 0, bytes(r["text"]).decode()) for r in rows)) == sorted([
         (0, unnamed), (900001, base), (900003, f"{line}\n{first}"), (900004, second),
         (900009, twice), (900009, twice)])
+
+
+def test_no_documents_give_no_tokens(spark, data_dir, scratch):
+    for name in ("documents", "benchmark"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
