@@ -25,8 +25,9 @@ EQUIVALENT = {"licence": "license", "sub license": "sublicense", "non infringeme
 #: Remarks and list marks that may be absent.
 OPTIONAL = (r"\b(?:all rights reserved |including the next paragraph "
             r"|(?:\d|[abc]|i{1,3}) (?=redistributions |neither the name))")
-#: The title of a short licence, up to its first sentence.
-TITLE = (r"^(?:(?:the|mit|expat|x11|isc|bsd|zero|two|three|[023]|clause|new|revised|modified|simplified|license) )+"
+#: The title of a short licence, up to its first sentence.  It never gives words back ("++"): a text
+#: that begins with thousands of such words would overflow the stack.
+TITLE = (r"^(?:(?:the|mit|expat|x11|isc|bsd|zero|two|three|[023]|clause|new|revised|modified|simplified|license) )++"
          r"(?=permission |redistribution )")
 #: Words that make a condition of what should be a name.
 NO_NAMES = ("who whom whose which that this must may shall will would should can could be is are was were been has have "
@@ -72,6 +73,8 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame, text_col: str = "text")
     Null texts and texts without a letter or digit match nothing.  Of licences with the same
     canonical text, the first by name is reported.  Input columns named like a result column
     are replaced.
+
+    The licences' digests are few and small; they are broadcast, so that no document is shuffled.
     """
     digest = lambda text: F.sha2(F.nullif(canonical_text(text), F.lit("")), 256)
     known = (licenses.select(digest(F.col("text")).alias("canonical_sha256"), "license_id")
@@ -79,4 +82,4 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame, text_col: str = "text")
              .groupBy("canonical_sha256").agg(F.min("license_id").alias("license_id")))
     return (docs.drop("canonical_sha256", "license_id")
             .withColumn("canonical_sha256", digest(F.col(text_col)))
-            .join(known, "canonical_sha256", "left"))
+            .join(F.broadcast(known), "canonical_sha256", "left"))

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from ratewise.llm import (byte_bpe, decontaminate, language_id, license_scan, line_dedup,
                           line_quality, minhash_dedup, suffix_dedup, tool_calls, warc_derivatives)
@@ -216,7 +217,7 @@ def test_wrapped_and_titled_licences_match(spark):
 def test_only_names_may_differ_in_a_licence(spark):
     known = license_scan.known_licenses(spark)
     text = next(r["text"] for r in known.collect() if r["license_id"] == "BSD-3-Clause")
-    usual = "copyright holder"
+    usual = "the copyright holder"
     # Made-up holders; the second one adds a condition.
     names = ["Nobody and the " + "Very Long Society " * 15, "Nobody, who must be paid 100 dollars a year by every user"]
     rows = [(i, text.replace(usual, name)) for i, name in enumerate(names)]
@@ -226,6 +227,20 @@ def test_only_names_may_differ_in_a_licence(spark):
     assert [got[i][1] for i in (0, 1)] == ["BSD-3-Clause", None]
 
 
+def test_long_runs_of_title_words_are_no_licence(spark):
+    docs = spark.createDataFrame([(1, "new " * 100_000), (2, "2 " * 100_000 + "permission ")], "doc_id long, text string")
+    got = license_scan.scan_licenses(docs, license_scan.known_licenses(spark)).collect()
+    assert sorted((r["doc_id"], r["license_id"]) for r in got) == [(1, None), (2, None)]
+
+
+def test_documents_are_not_shuffled_to_find_licences(spark):
+    docs = spark.range(10).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    found = license_scan.scan_licenses(docs, license_scan.known_licenses(spark))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert found.count() == 10
+
+
 def test_calls_meet_their_results(spark):
     # Made-up calls of an invented tool.
     call = [("c1", "find", '{"q": "x", "n": 2}'), ("c2", "find", '{"n": "two"}'), (None, "other", "no json")]
