@@ -2,68 +2,106 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.operators.review_reports import distinct_words
 from ratewise.sources.store import TableStore
 
+#: Apps that a task holds against all its others at once.
+STRIP = 512
 
-def _weighted_words(listings: DataFrame) -> DataFrame:
-    """``app``, ``word``, ``weight`` and ``apps`` (how many have the word) of current descriptions.
+
+def _profiles(store: TableStore, listings: DataFrame) -> DataFrame:
+    """Per current app the numbers (``words``) and ``weights`` of its description's words, and their ``total``.
 
     A word weighs as much as there are apps without it; words that all apps have are left out.
     """
     listings = listings.where(F.col("appId").isNotNull())
     newest = listings.groupBy(F.col("appId").alias("app")).agg(F.max("fetched_at").alias("newest"))
-    words = (listings.join(newest, (F.col("appId") == F.col("app")) & (F.col("fetched_at") == F.col("newest")))
-             .select("app", F.explode(distinct_words("description")).alias("word")).distinct())
-    return (words.join(words.groupBy("word").agg(F.count(F.lit(1)).alias("apps")), "word")
-            .crossJoin(F.broadcast(newest.agg(F.count(F.lit(1)).alias("all_apps"))))
-            .select("app", "word", (F.col("all_apps") - F.col("apps")).alias("weight"), "apps").where("weight > 0"))
+    words = store.publish("app_words", (
+        listings.join(newest, (F.col("appId") == F.col("app")) & (F.col("fetched_at") == F.col("newest")))
+        .select("app", F.explode(distinct_words("description")).alias("word")).distinct()))
+    # Written once, so that a word keeps its number.
+    vocabulary = store.publish("app_vocabulary", (
+        words.groupBy("word").agg(F.count(F.lit(1)).alias("apps"))
+        .crossJoin(F.broadcast(newest.agg(F.count(F.lit(1)).alias("all_apps"))))
+        .select("word", F.monotonically_increasing_id().alias("number"), (F.col("all_apps") - F.col("apps")).alias("weight"))
+        .where("weight > 0")))
+    return store.publish("app_profiles", (
+        words.join(vocabulary, "word").groupBy("app")
+        .agg(F.collect_list(F.struct("number", "weight")).alias("w"), F.sum("weight").alias("total"))
+        .select("app", F.col("w.number").alias("words"), F.col("w.weight").alias("weights"), "total")))
 
 
-def _best(pairs: DataFrame, profiles: DataFrame, number: int) -> DataFrame:
-    """The most similar ``other`` apps of each ``app`` among ``pairs``, compared on all their words."""
-    other = profiles.toDF("other", "other_words", "other_total")
-    common = F.aggregate(F.array_intersect("words", "other_words"), F.lit(0).cast("long"), lambda n, w: n + w["weight"])
-    # 24 decimals tell all shares of whole numbers below 10^12 apart.
-    whole = lambda c: F.col(c).cast("decimal(12,0)")
-    exact = whole("common") * F.lit(10 ** 18).cast("decimal(19,0)") / whole("either")
-    rank = F.row_number().over(Window.partitionBy("app").orderBy(exact.desc(), "other"))
-    return (pairs.join(profiles, "app").join(other, "other").withColumn("common", common)
-            .withColumn("either", F.col("total") + F.col("other_total") - F.col("common"))
-            .select("app", "other", (F.col("common") / F.col("either")).alias("similarity"), rank.alias("rank"))
-            .where(F.col("rank") <= number))
+def _leading(found: pd.DataFrame, number: int) -> pd.DataFrame:
+    """The ``number`` most similar ``other`` of each ``app``; ties go to the smaller one."""
+    digits, rest, either = [], found["common"].to_numpy(), found["either"].to_numpy()
+    # 88 binary digits tell all shares of whole numbers below 2**40 apart.
+    for _ in range(4):
+        digit, rest = np.divmod(rest << 22, either)
+        digits.append(-digit)
+    order = np.lexsort([found["other"], *reversed(digits), found["app"]])
+    return found.iloc[order].groupby("app").head(number)
+
+
+def _compare(apps: pd.DataFrame, others: pd.DataFrame, number: int) -> pd.DataFrame:
+    """For each of ``apps`` its ``number`` most similar ``others``, with the weight of common words and of all."""
+    found = [pd.DataFrame({c: np.zeros(0, np.int64) for c in ("app", "other", "common", "either")})]
+    if apps.empty or others.empty:
+        return found[0]
+    others = others.sort_values("app", ignore_index=True)
+    for start in range(0, len(others), STRIP):
+        strip = others[start:start + STRIP]
+        vocabulary, row = np.unique(np.concatenate(strip["words"].to_list()), return_inverse=True)
+        # A last row of zeros stands for words that none of the strip has.
+        weights = np.zeros((len(vocabulary) + 1, len(strip)))
+        weights[row, np.repeat(np.arange(len(strip)), strip["words"].map(len))] = np.concatenate(strip["weights"].to_list())
+        common = np.empty((len(apps), len(strip)))
+        for i, words in enumerate(apps["words"]):
+            at = np.searchsorted(vocabulary, words)
+            at[vocabulary[np.minimum(at, len(vocabulary) - 1)] != words] = len(vocabulary)
+            common[i] = weights[at].sum(axis=0)
+        either = apps["total"].to_numpy()[:, None] + strip["total"].to_numpy() - common
+        share = np.where(apps["app"].to_numpy()[:, None] == strip["app"].to_numpy(), 0, common / either)
+        least = np.partition(share, -number, axis=1)[:, -number, None] if len(strip) > number else 0
+        i, j = np.nonzero((share >= least) & (share > 0))
+        found.append(_leading(pd.DataFrame({"app": i, "other": start + j, "common": common[i, j].astype(np.int64),
+                                            "either": either[i, j].astype(np.int64)}), number))
+    best = _leading(pd.concat(found), number)
+    return best.assign(app=apps["app"].to_numpy()[best["app"]], other=others["app"].to_numpy()[best["other"]])
 
 
-def similar_apps(store: TableStore, listings: DataFrame, number: int = 10, rare: int = 50) -> DataFrame:
+def similar_apps(store: TableStore, listings: DataFrame, number: int = 10, block: int = 4096) -> DataFrame:
     """For each current app the ``number`` others with the most similar description.
 
-    Similarity is the weight of the words both have over that of the words either has.  Apps
-    that share a word of at most ``rare`` apps are compared first.  They show how similar the
-    last of the best must be at least, and with it, which of an app's common words can't make
-    another app that similar on their own.  Only the remaining words are looked up among all
-    apps, so words that nearly all apps use form no pairs.  ``rare`` changes the cost, not the result.
+    Similarity is the weight of the words both have over that of the words either has.  Every
+    app is compared with every other, as descriptions may have no rare words that would narrow
+    the choice.  Apps are dealt into blocks of about ``block``, and each task compares two
+    blocks, so its memory doesn't grow with the number of apps.
     """
-    words = store.publish("app_words", _weighted_words(listings))
-    profiles = store.publish("app_profiles", words.groupBy("app").agg(
-        F.collect_list(F.struct("word", "weight")).alias("words"), F.sum("weight").alias("total")))
-
-    def sharing(looked_up: DataFrame, among: DataFrame) -> DataFrame:
-        return (looked_up.select("app", "word").join(among.select(F.col("app").alias("other"), "word"), "word")
-                .where("app != other").select("app", "other").distinct())
-
-    rare_words = words.where(F.col("apps") <= rare)
-    least = (_best(sharing(rare_words, rare_words), profiles, number).where(F.col("rank") == number)
-             .select("app", F.col("similarity").alias("least")))
-    lighter = F.sum("weight").over(Window.partitionBy("app").orderBy("weight", "word"))
-    # A little less than the exact bound, so that rounding never drops a word.
-    needed: Column = F.col("lighter") >= F.coalesce("least", F.lit(0)) * F.col("total") * (1 - 1e-9)
-    telling = (words.withColumn("lighter", lighter).join(profiles.select("app", "total"), "app")
-               .join(least, "app", "left").where(needed))
-    return _best(sharing(telling, words), profiles, number).select(
-        F.col("app").alias("appId"), "rank", F.col("other").alias("similar_app_id"), "similarity")
+    profiles = _profiles(store, listings)
+    blocks = -(-profiles.count() // block)
+    own = F.pmod(F.xxhash64("app"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1)))
+    apps = profiles.select("app", "words", "total", own.alias("block"), every.alias("other_block"))
+    # Read anew, as both sides of a cogroup need columns of their own.
+    others = store.read("app_profiles").select("app", "words", "weights", "total", own.alias("other_block"), every.alias("block"))
+
+    def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        return _compare(a, b, number)
+
+    pairs = (apps.groupBy("block", "other_block").cogroup(others.groupBy("block", "other_block"))
+             .applyInPandas(compare, "app string, other string, common long, either long"))
+    # 24 decimals tell all shares of whole numbers below 10^12 apart.
+    whole = lambda c: F.col(c).cast("decimal(12,0)")
+    exact = whole("common") * F.lit(10 ** 18).cast("decimal(19,0)") / whole("either")
+    rank = F.row_number().over(Window.partitionBy("app").orderBy(exact.desc(), "other"))
+    return (pairs.select(F.col("app").alias("appId"), rank.alias("rank"), F.col("other").alias("similar_app_id"),
+                         (F.col("common") / F.col("either")).alias("similarity"))
+            .where(F.col("rank") <= number))
 
 
 # Expected-result SQL (DuckDB, over tables registered as views under their names).

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.functions.text import NULL_TOKENS
+from ratewise.operators import similar_apps as competitors
 from ratewise.operators import (
     app_reports, catalog_update, history, quality, rating_breaks, review_reports, warehouse)
 from ratewise.operators.catalog import current_catalog
@@ -286,3 +287,20 @@ def test_catalog_job_writes_what_its_parts_give(spark, data_dir, scratch):
     assert parsed.count() + spark.read.parquet(f"{scratch}/rejected_lines").count() == n_lines
     assert len(CATALOG_UPDATE_HEADER) == len(stored.columns) and current_catalog(stored.withColumn(
         "fetched_at", F.lit(1))).count() == len([a for a in first if a])
+
+
+def test_similar_apps_without_rare_words(spark, scratch):
+    # Made-up descriptions from few words, so that every app shares words with most others and ties are common.
+    words = {f"app{i:02}": {w for n, w in enumerate("abcdefg") if (i * 7 + 3) >> n & 1} for i in range(40)}
+    listings = spark.createDataFrame([(app, " ".join(sorted(own)), "2026-01-01") for app, own in words.items()],
+                                     "appId string, description string, fetched_at string")
+    weight = {w: sum(w not in own for own in words.values()) for w in "abcdefg"}
+    heavy = lambda common: sum(weight[w] for w in common)
+    expected = []
+    for app, own in words.items():
+        shares = sorted((-Fraction(heavy(own & its), heavy(own | its)), other) for other, its in words.items()
+                        if other != app and heavy(own & its))
+        expected += [(app, rank, other, float(-share)) for rank, (share, other) in enumerate(shares[:3], 1)]
+    for block in (7, 4096):
+        got = competitors.similar_apps(TableStore(spark, f"{scratch}/{block}"), listings, number=3, block=block)
+        assert sorted(map(tuple, got.collect())) == sorted(expected)
