@@ -81,6 +81,19 @@ def test_sentiment_and_contradiction(spark):
     assert [r["c"] for r in got] == [True, True, True, False, False, False, True, False]
 
 
+def test_iso_times_are_read_with_and_without_white_space(spark):
+    vals = ["2024-01-02T03:04:05", "\u2003 2024-01-02T03:04:05\u2028", "2024-01-02T03:04:05\n", " ", None]
+    want = [datetime.datetime(2024, 1, 2, 3, 4, 5)] * 3 + [None, None]
+    assert _one(spark, vals, times.parse_iso_utc) == want
+    assert _one(spark, vals[:3] + [None], times.strict_iso_utc) == want[:4]
+
+
+def test_strict_times_are_parsed_once(spark):
+    # What stands twice in an expression may run twice for every row.
+    lenient, strict = (str(read("at")).count("regexp_replace") for read in (times.parse_iso_utc, times.strict_iso_utc))
+    assert lenient == strict > 0
+
+
 def test_iso_text_fraction_only_when_nonzero(spark):
     df = spark.createDataFrame([(datetime.datetime(2025, 1, 2, 3, 4, 5),),
                                 (datetime.datetime(2025, 1, 2, 3, 4, 5, 120000),)], "t timestamp")
